@@ -199,3 +199,25 @@ def high_quantity_crosstab(features: DataFrame) -> DataFrame:
         F.count_if(F.col("high_quantity") == 1).alias("high_quantity"))
     return counts.withColumn("high_quantity_pct", rounded_quotient(
         F.col("high_quantity") * 100, F.col("normal_quantity") + F.col("high_quantity")))
+
+
+def summary_statistics(tx: DataFrame,
+                       cols: Sequence[str] = ("unit_price", "quantity", "revenue")) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each column, one row each.
+
+    A numeric form of ``describe``: one aggregate pass over all columns, then
+    the single result row is unpivoted.  NULLs are skipped; with no values the
+    count is 0 and the statistics NULL.
+    """
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"),
+                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
+                 F.max(v).alias(f"hi{i}")]
+    stats = tx.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
+                              F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
+                              F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+                     for i, c in enumerate(cols)])
+    return stats.select(F.explode(rows).alias("r")).select("r.*")
