@@ -321,3 +321,52 @@ def read_feature_store(spark, folder):
     _, path = _write_store(spark, folder)
     return feature_store.read_partitioned(spark, path).select(
         "transaction_id", "customer", "category", "revenue", "event_time", "region")
+
+
+# Message stream ---------------------------------------------------------------------
+
+def _land(spark, folder, name, hook=None) -> str:
+    from storepulse.streaming import feed
+    store = fresh_dir(spark, name)
+    extra = hook(store) if hook else None
+    query = feed.land_feed(feed.read_feed_stream(spark, folder), store,
+                           f"{store}/_checkpoint", extra)
+    query.awaitTermination()
+    return store
+
+
+def stream_feed_to_store(spark, folder):
+    """Land the message stream and materialise the upserted sales table."""
+    from storepulse.streaming import feed
+    store = _land(spark, folder, "sales_stream")
+    return feed.compact(spark, store, f"{store}/sales")
+
+
+def stream_hourly_region_revenue(spark, folder):
+    """Hourly revenue per region from first-arriving, on-time messages."""
+    from storepulse.streaming import feed
+    store = _land(spark, folder, "hourly_stream", feed.late_side_output)
+    return feed.hourly_region_revenue(feed.read_landed(spark, store))
+
+
+def stream_customer_totals(spark, folder):
+    """Customer totals over each transaction's current message."""
+    from storepulse.streaming import feed
+    store = _land(spark, folder, "customer_totals_stream")
+    return feed.customer_totals(feed.read_landed(spark, store))
+
+
+def stream_anomaly_alerts(spark, folder):
+    """Alerts for arriving messages against historical revenue statistics."""
+    from storepulse.streaming import feed
+    moments = anomalies.revenue_moments(enriched(spark, folder)).first()
+    mean, std = moments["mean_revenue"], moments["stddev_revenue"]
+    store = _land(spark, folder, "alert_stream",
+                  lambda s: feed.alert_side_output(spark, s, mean, std))
+    return feed.read_landed(spark, store, "alerts").drop("batch_id")
+
+
+def lab_full_run(spark, folder):
+    """Every analysis in sequence, one report row (rows, fingerprint) each."""
+    from storepulse import lab
+    return lab.lab_full_run(spark, folder)
