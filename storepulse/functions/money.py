@@ -1,10 +1,16 @@
-"""Exact money arithmetic on Spark decimals.
-
-Prices and revenues are doubles on the way in and out, but every sum, product
-and mean of money is taken on decimals so results do not depend on the order
-in which partitions are added.  A double becomes a decimal through its
-shortest decimal form (Spark's double-to-decimal cast), and decimal ``round``
-rounds half away from zero.
+"""Exact money arithmetic.
+
+Prices and revenues are doubles on the way in and out, but money is never
+added or divided as binary floating point:
+
+* a line revenue is unit_price x quantity on the decimal values of the
+  doubles (each double's shortest decimal form), rounded to cents half away
+  from zero;
+* amounts that hold whole cents are summed as 64-bit integer cents, so totals
+  do not depend on the order in which partitions are combined (an overflow,
+  beyond 92 million billion currency units, raises instead of wrapping);
+* means, ratios and shares are rounded half away from zero with integer
+  division, so there is no intermediate rounding step.
 """
 
 from __future__ import annotations
@@ -15,75 +21,87 @@ from pyspark.sql.types import DecimalType
 
 # A price with up to 10 decimal places and 14 integer digits.
 PRICE = DecimalType(24, 10)
-# A revenue amount in whole cents; sums of it widen to decimal(34, 2).
-MONEY = DecimalType(24, 2)
 QUANTITY = DecimalType(10, 0)
 WHOLE = DecimalType(38, 0)
+# Below this many cents a double product is accurate to far better than
+# FAST_MARGIN of a cent (relative error of a few units in 2**-53).
+FAST_LIMIT_CENTS = 1e9
+FAST_MARGIN = 1e-6
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_line_revenue(unit_price: Column | str = "unit_price",
+                       quantity: Column | str = "quantity") -> Column:
+    """unit_price x quantity on decimals, rounded to cents, as a double."""
+    product = _col(unit_price).cast(PRICE) * _col(quantity).cast(QUANTITY)
+    return F.round(product, 2).cast("double")
+
+
 def line_revenue(unit_price: Column | str = "unit_price",
                  quantity: Column | str = "quantity") -> Column:
-    """unit_price x quantity on exact decimals, rounded to cents, as a double.
+    """unit_price x quantity, exact, rounded to cents half away from zero.
 
-    NULL when either factor is NULL; zero and negative results are kept.
+    NULL when either factor is NULL; zero and negative results are kept.  The
+    double product is used when it is more than ``FAST_MARGIN`` of a cent away
+    from a half cent (it then rounds to the same cent as the exact product);
+    otherwise the decimal product decides.  Both give the same double.
     """
-    product = _col(unit_price).cast(PRICE) * _col(quantity).cast(QUANTITY)
-    return F.round(product, 2).cast("double")
+    x = _col(unit_price) * _col(quantity).cast("double") * 100.0
+    frac = x - F.floor(x)
+    safe = (F.abs(x) < FAST_LIMIT_CENTS) & (F.abs(frac - 0.5) > FAST_MARGIN)
+    return F.when(safe, F.rint(x) / 100.0).otherwise(exact_line_revenue(unit_price, quantity))
 
 
-def as_money(amount: Column | str) -> Column:
-    """A double amount that already holds whole cents, as an exact decimal."""
-    return _col(amount).cast(MONEY)
+def cents(amount: Column | str) -> Column:
+    """A double amount that holds whole cents, as an exact long of cents."""
+    return F.rint(_col(amount) * 100.0).cast("long")
 
 
 def money_sum(amount: Column | str) -> Column:
-    """Exact sum of a cents-valued double column (aggregate, decimal result)."""
-    return F.sum(as_money(amount))
-
-
-def round2(value: Column | str) -> Column:
-    """Round a decimal to 2 places half away from zero and return a double."""
-    return F.round(_col(value), 2).cast("double")
+    """Aggregate: exact sum in cents (long) of a cents-valued double column."""
+    return F.sum(cents(amount))
 
 
-def _int_div(a: Column, b: Column) -> Column:
-    """Exact integral division (SQL ``a div b``) of two decimals."""
-    return F.call_function("div", a, b)
+def from_cents(total: Column | str) -> Column:
+    """Cents (long) back to a double amount (correctly rounded c / 100)."""
+    return _col(total) / F.lit(100.0)
 
 
-def rounded_quotient(numerator: Column | str, denominator: Column | str,
-                     scale: int = 2) -> Column:
-    """numerator / denominator rounded half away from zero to ``scale`` places.
+def rounded_div(numerator: Column | str, denominator: Column | str) -> Column:
+    """numerator / denominator of longs, rounded half away from zero, as a
+    double holding a whole number; NULL when the denominator is 0 or NULL.
 
-    Both arguments are decimals with at most 2 places, or integers.  The
-    quotient is never held at a fixed intermediate scale: with d = 10**scale
-    the result is sign * ((2 |n| d + |m|) div (2 |m|)) / d on whole numbers
-    n, m (the arguments times 100), so no double rounding can occur.  NULL
-    when either argument is NULL or the denominator is 0.
+    (2|n| + |d|) div (2|d|) is the magnitude rounded half up, computed with
+    exact integer division.
     """
-    n = (_col(numerator).cast(DecimalType(36, 2)) * 100).cast(WHOLE)
-    m = (_col(denominator).cast(DecimalType(36, 2)) * 100).cast(WHOLE)
-    twice_n = (F.abs(n) * F.lit(2 * 10 ** scale)).cast(WHOLE)
-    q = _int_div((twice_n + F.abs(m)).cast(WHOLE), (F.abs(m) * 2).cast(WHOLE))
-    sign = F.signum(n) * F.signum(m)
-    return F.when(m != 0, (q * sign) / F.lit(float(10 ** scale)))
+    n, d = _col(numerator).cast("long"), _col(denominator).cast("long")
+    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
+    return F.when(d != 0, q * F.signum(n) * F.signum(d))
 
 
-def money_mean(total: Column | str, count: Column | str) -> Column:
-    """Mean in currency units from an exact sum and a non-NULL count.
+def money_mean(total_cents: Column | str, count: Column | str) -> Column:
+    """Mean in currency units of values summing to ``total_cents`` over
+    ``count`` values, rounded half away from zero to cents; NULL for 0."""
+    return rounded_div(total_cents, count) / F.lit(100.0)
 
-    Rounded half away from zero to cents; NULL when the count is 0.
-    """
-    return rounded_quotient(total, count, 2)
+
+def per_unit(amount: Column | str, units: Column | str) -> Column:
+    """amount / units rounded half away from zero to cents (amount in whole
+    cents as a double, units an integer); NULL when either is NULL or 0 units."""
+    return money_mean(cents(amount), units)
 
 
 def share_pct(part: Column | str, whole: Column | str) -> Column:
-    """100 x part / whole, rounded half away from zero to 2 places.
+    """100 x part / whole rounded half away from zero to 2 places.
 
-    NULL when the whole is 0 or NULL (exact decimals in, double out).
+    Both are integers (cents or counts).  Computed on 38-digit decimals so the
+    scaled numerator cannot overflow; meant for aggregated rows.  NULL when
+    the whole is 0 or NULL.
     """
-    return rounded_quotient(_col(part) * 100, whole, 2)
+    n = _col(part).cast(WHOLE) * F.lit(10000).cast(WHOLE)
+    d = _col(whole).cast(WHOLE)
+    q = F.call_function("div", (F.abs(n) * 2 + F.abs(d)).cast(WHOLE), (F.abs(d) * 2).cast(WHOLE))
+    return F.when(d != 0, q * F.signum(n) * F.signum(d) / F.lit(100.0))

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.money import (as_money, money_mean, round2,
-                                        rounded_quotient)
+from storepulse.functions.money import (cents, from_cents, money_mean,
+                                        money_sum, share_pct)
 from storepulse.functions.time import month_label
 from storepulse.operators.features import day_type as add_day_type
 from storepulse.operators.features import revenue_per_unit
@@ -23,7 +23,7 @@ SHARED_MEASURES = ("total_revenue", "avg_revenue", "transaction_count", "units_s
 
 
 def _partials(revenue: str = "revenue") -> list[Column]:
-    return [F.sum(as_money(revenue)).alias("_sum"),
+    return [money_sum(revenue).alias("_sum"),
             F.count(revenue).alias("_n"),
             F.count(F.lit(1)).alias("transaction_count"),
             F.sum("quantity").alias("units_sold")]
@@ -31,7 +31,7 @@ def _partials(revenue: str = "revenue") -> list[Column]:
 
 def _finish(measures: Sequence[str]) -> list[Column]:
     out = {
-        "total_revenue": round2("_sum").alias("total_revenue"),
+        "total_revenue": from_cents("_sum").alias("total_revenue"),
         "avg_revenue": money_mean("_sum", "_n").alias("avg_revenue"),
         "transaction_count": F.col("transaction_count"),
         "units_sold": F.col("units_sold"),
@@ -94,7 +94,7 @@ def region_category_pivot(tx: DataFrame, values: Sequence[str] | None = None) ->
     grouped = tx.groupBy("region")
     pivoted = grouped.pivot("category", list(values)) if values is not None \
         else grouped.pivot("category")
-    return pivoted.agg(round2(F.sum(as_money("revenue"))))
+    return pivoted.agg(from_cents(money_sum("revenue")))
 
 
 def avg_unit_revenue(tx: DataFrame) -> DataFrame:
@@ -104,14 +104,14 @@ def avg_unit_revenue(tx: DataFrame) -> DataFrame:
     rounded again.  NULL when the pair has no ratio.
     """
     rows = revenue_per_unit(tx).select(
-        "region", "category", F.col("revenue_per_unit").cast("decimal(24,2)").alias("rpu"))
+        "region", "category", cents("revenue_per_unit").alias("rpu"))
     return (rows.groupBy("region", "category")
             .agg(F.sum("rpu").alias("_s"), F.count("rpu").alias("_n"))
             .select("region", "category", money_mean("_s", "_n").alias("avg_revenue_per_unit")))
 
 
 def _cohort_gap(tx: DataFrame, key: Column, a: str, b: str) -> DataFrame:
-    rev = as_money("revenue")
+    rev = cents("revenue")
     sums = tx.agg(
         F.sum(F.when(key == a, rev)).alias("_sa"), F.count(F.when(key == a, F.col("revenue"))).alias("_na"),
         F.sum(F.when(key == b, rev)).alias("_sb"), F.count(F.when(key == b, F.col("revenue"))).alias("_nb"))
@@ -127,7 +127,7 @@ def payment_gap(tx: DataFrame, a: str = "credit_card", b: str = "cash") -> DataF
     larger, or 'tie'.
     """
     gap = _cohort_gap(tx.where(F.col("payment_method").isin(a, b)), F.col("payment_method"), a, b)
-    diff = round2(F.col("avg_a").cast("decimal(24,2)") - F.col("avg_b").cast("decimal(24,2)"))
+    diff = from_cents(cents("avg_a") - cents("avg_b"))
     return gap.select(
         F.lit(a).alias("method_a"), "avg_a", F.lit(b).alias("method_b"), "avg_b",
         diff.alias("difference"),
@@ -144,7 +144,7 @@ def weekend_gap(tx: DataFrame) -> DataFrame:
     """Signed weekend minus weekday average revenue and which is higher."""
     typed = add_day_type(tx)
     gap = _cohort_gap(typed, F.col("day_type"), "Weekend", "Weekday")
-    diff = round2(F.col("avg_a").cast("decimal(24,2)") - F.col("avg_b").cast("decimal(24,2)"))
+    diff = from_cents(cents("avg_a") - cents("avg_b"))
     return gap.select(
         F.col("avg_b").alias("weekday_avg"), F.col("avg_a").alias("weekend_avg"),
         diff.alias("difference"),
@@ -155,7 +155,7 @@ def weekend_gap(tx: DataFrame) -> DataFrame:
 def customer_spending(tx: DataFrame) -> DataFrame:
     """Per exact customer text: total spending, sale count and average sale."""
     return (tx.groupBy("customer").agg(*_partials())
-            .select("customer", round2("_sum").alias("total_spending"),
+            .select("customer", from_cents("_sum").alias("total_spending"),
                     "transaction_count", money_mean("_sum", "_n").alias("avg_transaction")))
 
 
@@ -166,12 +166,12 @@ def customer_value_class(spending: DataFrame) -> DataFrame:
     every customer once).  The comparison total > sum / n is done as
     total x n > sum on exact decimals, so no rounding of the mean can flip it.
     """
-    stats = spending.agg(F.sum(as_money("total_spending")).alias("s"),
+    stats = spending.agg(money_sum("total_spending").alias("s"),
                          F.count("total_spending").alias("n"))
     cut_sum = stats.select("s").scalar()
     cut_n = stats.select("n").scalar()
-    above = as_money("total_spending").cast("decimal(36,2)") * cut_n.cast("decimal(18,0)") \
-        > cut_sum.cast("decimal(36,2)")
+    above = cents("total_spending").cast("decimal(38,0)") * cut_n.cast("decimal(38,0)") \
+        > cut_sum.cast("decimal(38,0)")
     return spending.withColumn(
         "customer_type", F.when(F.coalesce(above, F.lit(False)), "High Value").otherwise("Regular"))
 
@@ -197,8 +197,8 @@ def high_quantity_crosstab(features: DataFrame) -> DataFrame:
     counts = features.groupBy("payment_method").agg(
         F.count_if(F.col("high_quantity") == 0).alias("normal_quantity"),
         F.count_if(F.col("high_quantity") == 1).alias("high_quantity"))
-    return counts.withColumn("high_quantity_pct", rounded_quotient(
-        F.col("high_quantity") * 100, F.col("normal_quantity") + F.col("high_quantity")))
+    return counts.withColumn("high_quantity_pct", share_pct(
+        F.col("high_quantity"), F.col("normal_quantity") + F.col("high_quantity")))
 
 
 def summary_statistics(tx: DataFrame,
