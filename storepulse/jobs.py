@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import (anomalies, approx, enrich, features, quality,
                                   rfm, scoring, summaries, timeseries, windows)
-from storepulse.session import fresh_dir
+from storepulse.session import fresh_dir, materialize
 from storepulse.sources import feature_store, till_drops
 from storepulse.sources.tables import (read_purchases, read_till_drops,
                                        table_path)
@@ -141,7 +141,13 @@ def customer_spending(spark, folder):
 
 
 def customer_value_class(spark, folder):
-    return summaries.customer_value_class(summaries.customer_spending(enriched(spark, folder)))
+    """Customers classed against the mean customer total.
+
+    The per-customer table is written once so the cut-off and the rows read
+    it instead of aggregating the sales twice.
+    """
+    spending = materialize(summaries.customer_spending(enriched(spark, folder)), "customer-spending")
+    return summaries.customer_value_class(spending)
 
 
 def high_value_customers(spark, folder):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import (anomalies, approx, enrich, features, quality,
                                   rfm, scoring, summaries, timeseries, windows)
+from storepulse.session import materialize
 from storepulse.sources.tables import read_purchases, table_path
 
 
@@ -23,7 +24,7 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The analyses in run order, each a thunk producing its result."""
     tx = enrich.enrich_transactions(purchases)
     feat = features.build_feature_table(tx)
-    spending = summaries.customer_spending(tx)
+    spending = materialize(summaries.customer_spending(tx), "customer-spending")
     shared: dict[str, DataFrame] = {}
 
     def segments() -> DataFrame:

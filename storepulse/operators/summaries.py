@@ -165,6 +165,8 @@ def customer_value_class(spending: DataFrame) -> DataFrame:
     The cut-off is the mean of the customers' rounded totals (NULLs skipped,
     every customer once).  The comparison total > sum / n is done as
     total x n > sum on exact decimals, so no rounding of the mean can flip it.
+    The input is read twice (for the cut-off and for the rows), so pass a
+    materialised table when it is an expensive aggregate.
     """
     stats = spending.agg(money_sum("total_spending").alias("s"),
                          F.count("total_spending").alias("n"))
