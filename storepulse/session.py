@@ -92,9 +92,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting one only when none is configured."""
-    ckpt = checkpoint_dir(spark)
-    if not ckpt:
-        ckpt = fresh_dir(spark, "checkpoints")
-    spark.sparkContext.setCheckpointDir(ckpt)
-    return ckpt
+    """Return the checkpoint folder, setting one only when none is configured.
+
+    Spark places checkpoints in a fresh sub-folder of the folder it is given,
+    so an existing setting is returned as it is and never set again.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    spark.sparkContext.setCheckpointDir(configured or fresh_dir(spark, "checkpoints"))
+    return spark.sparkContext.getCheckpointDir()
