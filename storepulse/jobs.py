@@ -310,6 +310,8 @@ def approx_rfm_scores(spark, folder):
 
 def _write_store(spark, folder) -> tuple[DataFrame, str]:
     table = feature_rows(spark, folder)
+    # The store replaces its dataset on every write; the folder is new to this
+    # run, so the replacement never touches data the run did not make.
     path = fresh_dir(spark, "feature_store")
     feature_store.write_partitioned(table, path, ("region",), mode="overwrite")
     return table, path
