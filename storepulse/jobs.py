@@ -303,7 +303,10 @@ def approx_revenue_quantiles(spark, folder):
 
 
 def approx_rfm_scores(spark, folder):
-    return approx.approx_rfm_scores(rfm.rfm_values(enriched(spark, folder)))
+    """RFM scores with sampled tile boundaries; the customer values are
+    written once because the sample, the count and the scoring all read them."""
+    values = materialize(rfm.rfm_values(enriched(spark, folder)), "rfm-values")
+    return approx.approx_rfm_scores(values)
 
 
 # Feature store ----------------------------------------------------------------------
