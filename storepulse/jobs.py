@@ -350,7 +350,7 @@ def stream_feed_to_store(spark, folder):
     """Land the message stream and materialise the upserted sales table."""
     from storepulse.streaming import feed
     store = _land(spark, folder, "sales_stream")
-    return feed.compact(spark, store, f"{store}/sales")
+    return feed.compact(spark, store)
 
 
 def stream_hourly_region_revenue(spark, folder):

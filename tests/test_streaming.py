@@ -44,11 +44,12 @@ def test_stop_and_restart_gives_the_full_table(spark, split_feed, tmp_path):
         q = feed.land_feed(feed.read_feed_stream(spark, landing, max_files_per_trigger=1),
                            store, store + "/_checkpoint")
         q.awaitTermination()
+        feed.compact(spark, store)  # upsert the new batches into the sales table
     landed = feed.read_landed(spark, store)
     assert landed.count() == spark.read.parquet(os.path.join(src, "purchase_feed.parquet")).count()
-    table = feed.sales_table(landed)
     names, rows = duckdb_rows(src, reference_sql("stream_feed_to_store"))
-    assert_same_rows(table.columns, table.collect(), names, rows, "sales table")
+    for table in (feed.sales_table(landed), feed.read_sales_snapshot(spark, store)):
+        assert_same_rows(table.columns, table.collect(), names, rows, "sales table")
 
 
 def test_failed_batch_is_replayed_once(spark, split_feed, tmp_path):
