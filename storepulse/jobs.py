@@ -336,18 +336,25 @@ def read_feature_store(spark, folder):
 
 # Message stream ---------------------------------------------------------------------
 
-def _land(spark, folder, name, hook=None) -> str:
+def _land(spark, folder, name) -> str:
     from storepulse.streaming import feed
     store = fresh_dir(spark, name)
-    extra = hook(store) if hook else None
-    query = feed.land_feed(feed.read_feed_stream(spark, folder), store,
-                           f"{store}/_checkpoint", extra)
+    query = feed.land_feed(feed.read_feed_stream(spark, folder), store, f"{store}/_checkpoint")
+    query.awaitTermination()
+    return store
+
+
+def _first_arrivals(spark, folder, name, hook) -> str:
+    from storepulse.streaming import feed
+    store = fresh_dir(spark, name)
+    query = feed.run_first_arrivals(feed.read_feed_stream(spark, folder),
+                                    f"{store}/_checkpoint", hook(store))
     query.awaitTermination()
     return store
 
 
 def stream_feed_to_store(spark, folder):
-    """Land the message stream and materialise the upserted sales table."""
+    """Land the message stream and upsert it into the sales table."""
     from storepulse.streaming import feed
     store = _land(spark, folder, "sales_stream")
     return feed.compact(spark, store)
@@ -356,8 +363,8 @@ def stream_feed_to_store(spark, folder):
 def stream_hourly_region_revenue(spark, folder):
     """Hourly revenue per region from first-arriving, on-time messages."""
     from storepulse.streaming import feed
-    store = _land(spark, folder, "hourly_stream", feed.late_side_output)
-    return feed.hourly_region_revenue(feed.read_landed(spark, store))
+    store = _first_arrivals(spark, folder, "hourly_stream", feed.hourly_side_outputs)
+    return feed.read_hourly(spark, store)
 
 
 def stream_customer_totals(spark, folder):
@@ -372,8 +379,8 @@ def stream_anomaly_alerts(spark, folder):
     from storepulse.streaming import feed
     moments = anomalies.revenue_moments(enriched(spark, folder)).first()
     mean, std = moments["mean_revenue"], moments["stddev_revenue"]
-    store = _land(spark, folder, "alert_stream",
-                  lambda s: feed.alert_side_output(spark, s, mean, std))
+    store = _first_arrivals(spark, folder, "alert_stream",
+                            lambda s: feed.alert_side_output(s, mean, std))
     return feed.read_landed(spark, store, "alerts").drop("batch_id")
 
 

@@ -74,6 +74,23 @@ def test_failed_batch_is_replayed_once(spark, split_feed, tmp_path):
     totals = feed.customer_totals(feed.read_landed(spark, store))
     names, rows = duckdb_rows(src, reference_sql("stream_customer_totals"))
     assert_same_rows(totals.columns, totals.collect(), names, rows, "customer totals")
+    # The landed messages also give the first-arrival view directly.
     hourly = feed.hourly_region_revenue(feed.read_landed(spark, store))
     names, rows = duckdb_rows(src, reference_sql("stream_hourly_region_revenue"))
     assert_same_rows(hourly.columns, hourly.collect(), names, rows, "hourly revenue")
+
+
+def test_first_arrivals_keep_their_state_across_restarts(spark, split_feed, tmp_path):
+    src, paths = split_feed
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    os.makedirs(landing)
+    for upto in (2, 4):  # the second run resumes from the first run's state
+        _stage(paths, landing, upto)
+        q = feed.run_first_arrivals(feed.read_feed_stream(spark, landing, max_files_per_trigger=1),
+                                    store + "/_checkpoint", feed.hourly_side_outputs(store))
+        q.awaitTermination()
+    hourly = feed.read_hourly(spark, store)
+    names, rows = duckdb_rows(src, reference_sql("stream_hourly_region_revenue"))
+    assert_same_rows(hourly.columns, hourly.collect(), names, rows, "hourly revenue")
+    late = feed.read_landed(spark, store, "late")
+    assert late.where(F.col("arrived_at") <= F.col("event_time") + F.expr("INTERVAL 24 HOURS")).count() == 0
