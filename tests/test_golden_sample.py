@@ -1,4 +1,4 @@
-"""The 20-row sample sales table and the values published for it."""
+"""The 20-row sample sales table and the values its analyses must give."""
 
 import pytest
 from pyspark.sql import functions as F
