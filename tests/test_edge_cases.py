@@ -81,6 +81,7 @@ def test_z_equal_to_threshold_is_not_an_anomaly(spark):
 
 
 def test_malformed_times_are_null_or_raise_when_strict(spark):
+    # Deliberately malformed sale times, made up for the test.
     bad = ["2025-02-30 10:00:00", "2025-01-05 24:00:00", "2025-01-05T10:00:00",
            "2025-01-05 10:00:00.250", "2025-01-05", "05/01/2025 16:25", "", "unknown",
            " 2025-01-05 10:00:00", None]

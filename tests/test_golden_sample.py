@@ -7,6 +7,7 @@ from storepulse.operators import (anomalies, enrich, features, rfm, scoring,
                                   summaries, windows)
 from storepulse.schemas import PURCHASES_SCHEMA
 
+# Invented sample sales (made up for the tests), small enough to check by hand.
 SAMPLE = """1,T001,Alice,North,Electronics,899.99,2,2024-01-05 10:30:00,credit_card
 2,T002,Bob,South,Clothing,45.00,3,2024-01-06 11:00:00,cash
 3,T003,Charlie,East,Electronics,199.50,1,2024-01-06 14:20:00,debit_card
