@@ -371,7 +371,8 @@ def stream_customer_totals(spark, folder):
     """Customer totals over each transaction's current message."""
     from storepulse.streaming import feed
     store = _land(spark, folder, "customer_totals_stream")
-    return feed.customer_totals(feed.read_landed(spark, store))
+    # Totals follow the incrementally compacted sales table, one row per transaction.
+    return feed.totals_by_customer(feed.compact(spark, store))
 
 
 def stream_anomaly_alerts(spark, folder):
