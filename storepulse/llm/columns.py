@@ -8,14 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-#: Bytes of text that a function gets at once, unless one text alone is longer.
-MOST_BYTES = 16 << 20
+#: Bytes of text or list elements that a function gets at once, unless one text alone is longer.
+MOST_BYTES = 4 << 20
 
 
 def runs(column: pa.Array, most_bytes: int = MOST_BYTES) -> Iterator[pa.Array]:
-    """Cut an array of texts into runs of limited size, so that long texts don't add up."""
+    """Cut an array of texts or lists into runs of limited size, so that long ones don't add up."""
+    nested = pa.types.is_list(column.type)
+    lengths = pc.list_value_length(column) if nested else pc.binary_length(column)
     start, size = 0, 0
-    for at, length in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+    for at, length in enumerate(pc.fill_null(lengths, 0).to_pylist()):
         if size and size + length > most_bytes:
             yield column[start:at]
             start, size = at, 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe
+from storepulse.llm import bpe, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest id.
+
+    Fingerprints of three-word shingles link at three or fewer differing bits.
+    """
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+                         .alias("fingerprint"), "component_id")
