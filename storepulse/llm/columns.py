@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text or list elements that a function gets at once, unless one text alone is longer.
@@ -13,9 +14,13 @@ MOST_BYTES = 4 << 20
 
 
 def runs(column: pa.Array, most_bytes: int = MOST_BYTES) -> Iterator[pa.Array]:
-    """Cut an array of texts or lists into runs of limited size, so that long ones don't add up."""
-    nested = pa.types.is_list(column.type)
-    lengths = pc.list_value_length(column) if nested else pc.binary_length(column)
+    """Cut an array of texts or lists into runs of limited size, so that long ones don't add up.
+
+    Structs are measured by their first field.
+    """
+    sized = column.field(0) if pa.types.is_struct(column.type) else column
+    nested = pa.types.is_list(sized.type)
+    lengths = pc.list_value_length(sized) if nested else pc.binary_length(sized)
     start, size = 0, 0
     for at, length in enumerate(pc.fill_null(lengths, 0).to_pylist()):
         if size and size + length > most_bytes:
@@ -38,3 +43,11 @@ def column_function(work: Callable[[list], list], arrow_type: pa.DataType, spark
 
     apply.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, spark_type)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have yet, whatever the case of its letters."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

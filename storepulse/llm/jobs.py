@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, simhash
+from storepulse.llm import bpe, decontaminate, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                          .alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten-word windows of benchmark items."""
+    found = decontaminate.find_benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"),
+                        lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"))
