@@ -29,17 +29,15 @@ from storepulse.llm.columns import column_function
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
-#: Encoded words that one Python worker remembers (some 100 MB at most).
-REMEMBERED_WORDS = 500_000
+#: Encoded words that one Python worker remembers (some 60 MB at most).
+REMEMBERED_WORDS = 300_000
 
 #: Longer words are encoded but not remembered.
 REMEMBERED_LENGTH = 64
 
 #: A space between two other characters always starts a new match of the split
-#: pattern, so texts can be cut there first.  Texts where every space is such
-#: a one are cut faster by a plain split.
+#: pattern, so texts can be cut into words there before the pattern is applied.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"^ | $|\s | \s")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,8 +65,7 @@ class Codec:
 
     def _prepare(self) -> None:
         self._split = regex.compile(self.split_pattern).findall
-        self._token = {rank: token for token, rank in self.ranks.items()}
-        self._wall = max(self._token) + 1  # stands between words and never merges
+        self._wall = max(self.ranks.values()) + 1  # stands between words and never merges
         self._single = np.array([self.ranks[bytes([b])] for b in range(256)])
         pairs = sorted((self._pair(self.ranks[token[:cut]], self.ranks[token[cut:]]), rank)
                        for token, rank in self.ranks.items() for cut in range(1, len(token))
@@ -93,13 +90,16 @@ class Codec:
         at = np.searchsorted(self._pairs, pair)
         return np.where(self._pairs[at] == pair, self._merges[at], -1)
 
-    def replay(self, words: list[bytes]) -> list[bytes]:
-        """Packed token ids of every word, by replaying the merges over all words at once."""
-        if not words:
-            return []
-        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        walls = np.concatenate([[0], np.cumsum(lengths + 1)])
-        text = np.frombuffer(b"\0" + b"\0".join(words) + b"\0", dtype=np.uint8)
+    def replay(self, parts: list[str]) -> tuple[bytes, np.ndarray]:
+        """Replay the merges over all matches of the split pattern at once.
+
+        Returns the packed token ids of all parts in turn, and the byte offset
+        at which each part's ids begin, closed by the total length.
+        """
+        text = np.frombuffer("\0".join(["", *parts, ""]).encode(), dtype=np.uint8)
+        characters = np.flatnonzero((text & 0xC0) != 0x80)
+        lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        walls = characters[np.concatenate([[0], np.cumsum(lengths + 1)])]
         symbols = self._single[text]
         symbols[walls] = self._wall
         following = np.minimum(np.arange(1, len(text) + 1), len(text) - 1)
@@ -146,29 +146,47 @@ class Codec:
                     heapq.heappush(queue, new)
         symbols[walls] = -1
         left = symbols >= 0
-        ends = (4 * np.cumsum(left)[walls]).tolist()
-        packed = symbols[left].astype("<u4").tobytes()
-        return [packed[start:end] for start, end in zip(ends, ends[1:])]
+        return symbols[left].astype("<u4").tobytes(), 4 * np.cumsum(left)[walls]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each string, whatever white space it holds."""
         split = [self._split(word) for word in words]
-        distinct = list({part for parts in split for part in parts})
-        ids = dict(zip(distinct, self.replay([part.encode() for part in distinct])))
-        return [b"".join([ids[part] for part in parts]) for parts in split]
+        packed, begins = self.replay([part for parts in split for part in parts])
+        at = begins[np.cumsum([0, *map(len, split)])].tolist()
+        return [packed[start:end] for start, end in zip(at, at[1:])]
+
+    def _encode_spaced(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word with a space before it; the words hold none."""
+        parts = self._split(" ".join(["", *words]))
+        packed, begins = self.replay(parts)
+        heads = [at for at, part in enumerate(parts) if part[0] == " "]
+        at = begins[[*heads, len(parts)]].tolist()
+        return [packed[start:end] for start, end in zip(at, at[1:])]
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        split = [(WORD_START.split(text) if OTHER_SPACE.search(text) else text.split(" "))
-                 if text else [""] for text in texts]
-        heads = self._encode_words([words[0] for words in split])
-        new = {word for words in split for word in words[1:] if word not in known}
-        new = list(new)
-        known.update(zip(new, self._encode_words([" " + word for word in new])))
-        encoded = [head + b"".join(map(known.__getitem__, words[1:]))
-                   for head, words in zip(heads, split)]
+        split, new, odd = [], set(), set()
+        for text in texts:
+            head, *words = (text or "").split(" ")
+            unseen = set(words).difference(known)
+            if head[-1:].isspace() or any(
+                    not word or word[0].isspace() or word[-1].isspace() for word in unseen):
+                head, *words = WORD_START.split(text)
+                unseen = set(words).difference(known)
+                odd.update(word for word in unseen if " " in word)
+            new |= unseen
+            split.append((head, words))
+        new -= odd
+        known.update(zip(new, self._encode_spaced(list(new))))
+        known.update(zip(odd, self._encode_each([" " + word for word in odd])))
+        heads = self._encode_each([head for head, _ in split])
+        encoded = [head + b"".join(map(known.__getitem__, words))
+                   for head, (_, words) in zip(heads, split)]
+        for word in odd:
+            del known[word]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del known[word]
@@ -176,7 +194,7 @@ class Codec:
 
     def decode_batch(self, encoded: list[bytes | None]) -> list[bytes]:
         """The bytes that each packed id sequence stands for."""
-        token = self._token.__getitem__
+        token = {rank: token for token, rank in self.ranks.items()}.__getitem__
         return [b"".join(map(token, np.frombuffer(ids or b"", dtype="<u4").tolist()))
                 for ids in encoded]
 
@@ -202,6 +220,21 @@ def decoder(spark: SparkSession, codec: Codec):
     return column_function(lambda ids: shared.value.decode_batch(ids), pa.binary(), "binary")
 
 
+def round_trip(spark: SparkSession, codec: Codec):
+    """A column function from text to its packed token ids and the bytes they decode to.
+
+    Both steps run in one Python worker, which needs less memory than two.
+    """
+    shared = spark.sparkContext.broadcast(codec)
+    pair = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
+
+    def work(texts: list) -> list[dict]:
+        ids = shared.value.encode_batch(texts)
+        return [{"ids": x, "decoded": y} for x, y in zip(ids, shared.value.decode_batch(ids))]
+
+    return column_function(work, pair, "struct<ids:binary,decoded:binary>")
+
+
 def token_count(ids: Column) -> Column:
     """Number of tokens in a column of packed ids."""
     return (F.octet_length(ids) / 4).cast("long")

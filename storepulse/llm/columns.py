@@ -51,3 +51,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a narrow table for broadcasting if it has few rows, else leave the join to Spark."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, simhash
+from storepulse.llm import bpe, decontaminate, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,10 +18,9 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     The digests let two runs, or two tokenizer builds, be compared without
     keeping the ids.
     """
-    codec = bpe.load_codec()
-    documents = _table(spark, folder, "documents")
-    encoded = documents.select("doc_id", bpe.encoder(spark, codec)("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decoder(spark, codec)("ids"))
+    round_trip = bpe.round_trip(spark, bpe.load_codec())
+    decoded = _table(spark, folder, "documents").select("doc_id", round_trip("text").alias("trip"))
+    decoded = decoded.select("doc_id", "trip.*")
     return decoded.select(
         "doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -47,3 +46,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and the verdict."""
+    trusted = _table(spark, folder, "labels").filter("quality = 1")
+    return quality.classify(_table(spark, folder, "documents"), trusted)
