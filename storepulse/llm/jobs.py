@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, quality, simhash
+from storepulse.llm import bpe, decontaminate, line_dedup, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of the documents labelled good, and the verdict."""
     trusted = _table(spark, folder, "labels").filter("quality = 1")
     return quality.classify(_table(spark, folder, "documents"), trusted)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's id and its text without lines that repeat earlier ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(documents)
