@@ -13,6 +13,10 @@ from storepulse.llm import stages
 from storepulse.session import materialize
 
 STAGES = [
+    ("quality classifier", stages.keep_good_documents),
+    ("line dedup", stages.drop_repeated_lines),
+    ("SimHash near-dedup", stages.drop_near_duplicates),
+    ("benchmark decontamination", stages.drop_benchmark_documents),
     ("byte-level BPE encoding and decoding", stages.encode),
 ]
 
