@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, line_dedup, quality, simhash
+from storepulse.llm import bpe, decontaminate, line_dedup, quality, secrets, simhash
+from storepulse.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,25 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's id and its text without lines that repeat earlier ones."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(documents)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document.
+
+    ``spans`` lists all as kind:start:end.  ``base_sha256`` is a digest of the
+    same list for assigned values, access keys and hexadecimal strings alone.
+    """
+    found = secrets.scan_versions(_table(spark, folder, "documents"), fresh_dir(spark, "secret-ledger"))
+    base = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"], span["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
