@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, line_dedup, quality, secrets, simhash
+from storepulse.llm import bpe, decontaminate, line_dedup, quality, quality_rules, secrets, simhash
 from storepulse.session import fresh_dir
 
 
@@ -81,3 +81,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def document_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts, and whether simple rules keep it.
+
+    Very short and very repetitive documents fail at once; the rest meets the
+    cascade of quality rules.
+    """
+    measured = quality_rules.measure(_table(spark, folder, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    judged = quality_rules.judge(measured)
+    return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"),
+                         (~failed & F.col("rejected_by").isNull()).alias("kept"))
