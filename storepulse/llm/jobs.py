@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, line_dedup, quality, quality_rules, secrets, simhash
+from storepulse.llm import bpe, decontaminate, line_dedup, quality, quality_rules, secrets, simhash, wordpiece
 from storepulse.session import fresh_dir
 
 
@@ -94,3 +94,10 @@ def document_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(measured)
     return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"),
                          (~failed & F.col("rejected_by").isNull()).alias("kept"))
+
+
+def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of greedy longest-match pieces of every document, for budgeting tokens."""
+    pieces = bpe.read_ranks(bpe.default_rank_file())
+    count = wordpiece.piece_counter(spark, pieces, bpe.SPLIT_PATTERN)
+    return _table(spark, folder, "documents").select("doc_id", count("text").alias("n_pieces"))
