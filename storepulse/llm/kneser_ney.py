@@ -11,8 +11,8 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,10 +86,28 @@ def _discounts(counts: DataFrame) -> list[float]:
             for k in (1, 2, 3)]
 
 
+def _hash_grams(grams: list[str]) -> list[int]:
+    """Hashes of n-grams of one length."""
+    size = len(grams[0])
+    table = np.frombuffer("".join(grams).encode("utf-32-le"), dtype="<u4").reshape(len(grams), size)
+    columns = [table[:, -1 - back].astype(np.uint64) for back in range(size)]
+    return _hash(columns).tolist() if size else [0] * len(grams)
+
+
+def _rows(kind: str, grams: DataFrame, last: int) -> DataFrame:
+    """Model rows of n-grams of one length; the context ends at the character ``last``."""
+    size = F.length("gram")
+    before = F.when(size >= -last, F.ascii(F.substring("gram", last, 1)))
+    return grams.select(
+        F.lit(kind).alias("kind"), size.alias("size"), before.alias("before"),
+        column_function(_hash_grams, pa.int64(), "long")("gram").alias("hash"), "value")
+
+
 def train(texts: DataFrame, scratch: Scratch, order: int = 5) -> DataFrame:
-    """Model rows (kind, gram, value) from a one-column table of trusted texts.
+    """Model rows from a one-column table of trusted texts.
 
-    For the kind "p", the value is the log-probability of the n-gram's last
+    A row has the hash and size of an n-gram, the last character of its
+    context, its kind and a value.  For the kind "p", the value is the log-probability of the n-gram's last
     character after the others; for "rest", the log-weight that the n-gram, as
     a context, leaves to shorter contexts.  The highest order counts occurrences, lower orders
     count the different characters before an n-gram.  The counts are joined
@@ -120,9 +138,9 @@ def train(texts: DataFrame, scratch: Scratch, order: int = 5) -> DataFrame:
         lower = scratch.write(rows.select(
             "gram", ((F.col("n") - F.col("discount")) / F.col("total")
                      + F.col("rest") * F.col("lower_p")).alias("p")), f"p-{k}")
-        levels += [lower.select(F.lit("p").alias("kind"), "gram", F.log("p").alias("value")),
-                   contexts.select(F.lit("rest").alias("kind"), F.col("context").alias("gram"),
-                                   F.log("rest").alias("value"))]
+        levels += [_rows("p", lower.select("gram", F.log("p").alias("value")), -2),
+                   _rows("rest", contexts.select(F.col("context").alias("gram"),
+                                                 F.log("rest").alias("value")), -1)]
     model = scratch.write(reduce(DataFrame.unionByName, levels), "model")
     scratch.drop(*[f"{name}-{k}" for name in ("counts", "p") for k in range(1, order + 1)])
     return model
@@ -131,15 +149,16 @@ def train(texts: DataFrame, scratch: Scratch, order: int = 5) -> DataFrame:
 class Scorer:
     """Looks up the n-grams of texts in the rows of a model, or of a shard of it."""
 
-    def __init__(self, rows: pd.DataFrame, order: int, shard: int, shards: int):
+    def __init__(self, rows: pa.Table, order: int, shard: int, shards: int):
         self.order, self.shard, self.shards = order, shard, shards
         self._levels = {}
-        for (kind, k), level in rows.groupby(["kind", rows["gram"].str.len()]):
-            grams = np.frombuffer("".join(level["gram"]).encode("utf-32-le"), dtype="<u4")
-            grams = grams.reshape(len(level), k).astype(np.uint64)
-            hashes = _hash([grams[:, -1 - back] for back in range(k)]) if k else np.zeros(1, np.int64)
-            by_hash = np.argsort(hashes)
-            self._levels[kind, k] = hashes[by_hash], level["value"].to_numpy(float)[by_hash]
+        for kind in ("p", "rest"):
+            for size in range(order + 1):
+                level = rows.filter((pc.field("kind") == kind) & (pc.field("size") == size))
+                level = level.sort_by("hash")
+                if len(level):
+                    self._levels[kind, size] = tuple(
+                        level[name].to_numpy() for name in ("hash", "value"))
 
     def _find(self, kind: str, wanted: np.ndarray, k: int) -> np.ndarray:
         """Values of n-grams by their hashes, NaN where the model has none."""
@@ -193,13 +212,10 @@ def with_perplexity(documents: DataFrame, model: DataFrame, order: int, key: str
     """
     name = free_name(documents, "perplexity")
     shards = 1 + model.count() // shard_rows
-    # The predicted character's context ends in the last character but one.
-    before = F.when(F.col("kind") == "p", F.substring("gram", -2, 1)).otherwise(
-        F.substring("gram", -1, 1))
-    alone = F.length("gram") < F.when(F.col("kind") == "p", 2).otherwise(1)
     scorers = []
     for shard in range(shards):
-        rows = model.filter(alone | (F.ascii(before) % shards == shard)).toPandas()
+        mine = F.col("before").isNull() | (F.col("before") % shards == shard)
+        rows = model.filter(mine).drop("before").toArrow()
         scorer = documents.sparkSession.sparkContext.broadcast(Scorer(rows, order, shard, shards))
         scorers.append(column_function(
             lambda texts, scorer=scorer: scorer.value.score(texts), pa.float64(), "double"))
