@@ -15,6 +15,7 @@ from storepulse.operators import (anomalies, approx, enrich, features, quality,
                                   rfm, scoring, summaries, timeseries, windows)
 from storepulse.session import fresh_dir, materialize
 from storepulse.sources import feature_store, till_drops
+from storepulse.streaming import feed
 from storepulse.sources.tables import (read_purchases, read_till_drops,
                                        table_path)
 
@@ -336,53 +337,54 @@ def read_feature_store(spark, folder):
 
 # Message stream ---------------------------------------------------------------------
 
-def _land(spark, folder, name) -> str:
-    from storepulse.streaming import feed
-    store = fresh_dir(spark, name)
-    query = feed.land_feed(feed.read_feed_stream(spark, folder), store, f"{store}/_checkpoint")
+def _land(spark, folder, store) -> DataFrame:
+    """Land the messages that ``store`` hasn't got yet; return all it has."""
+    query = feed.land_feed(feed.read_feed_stream(spark, table_path(folder, "purchase_feed")),
+                           store, f"{store}/_checkpoint")
     query.awaitTermination()
-    return store
+    return feed.read_landed(spark, store)
 
 
-def _first_arrivals(spark, folder, name, hook) -> str:
-    from storepulse.streaming import feed
-    store = fresh_dir(spark, name)
-    query = feed.run_first_arrivals(feed.read_feed_stream(spark, folder),
-                                    f"{store}/_checkpoint", hook(store))
-    query.awaitTermination()
-    return store
-
+# Each stream job takes the folder of its store.  Called again with the same
+# folder, it goes on where it stopped; without one it starts a new store.
 
-def stream_feed_to_store(spark, folder):
+def stream_feed_to_store(spark, folder, store=None):
     """Land the message stream and upsert it into the sales table."""
-    from storepulse.streaming import feed
-    store = _land(spark, folder, "sales_stream")
+    store = store or fresh_dir(spark, "sales_stream")
+    _land(spark, folder, store)
     return feed.compact(spark, store)
 
 
-def stream_hourly_region_revenue(spark, folder):
-    """Hourly revenue per region from first-arriving, on-time messages."""
-    from storepulse.streaming import feed
-    store = _first_arrivals(spark, folder, "hourly_stream", feed.hourly_side_outputs)
-    return feed.read_hourly(spark, store)
+def stream_hourly_region_revenue(spark, folder, store=None):
+    """Hourly revenue per region from first-arriving, on-time messages.
+
+    Late messages are written to a table beside the store's messages.
+    """
+    store = store or fresh_dir(spark, "hourly_stream")
+    messages = _land(spark, folder, store)
+    feed.late_messages(messages).write.parquet(fresh_dir(spark, "late_messages"))
+    return feed.hourly_region_revenue(messages)
+
+
+def stream_late_messages(spark, folder, store=None):
+    """Messages that the hourly revenue leaves out as late, with their delay."""
+    return feed.late_messages(_land(spark, folder, store or fresh_dir(spark, "late_stream")))
 
 
-def stream_customer_totals(spark, folder):
+def stream_customer_totals(spark, folder, store=None):
     """Customer totals over each transaction's current message."""
-    from storepulse.streaming import feed
-    store = _land(spark, folder, "customer_totals_stream")
-    # Totals follow the incrementally compacted sales table, one row per transaction.
+    store = store or fresh_dir(spark, "customer_totals_stream")
+    _land(spark, folder, store)
     return feed.totals_by_customer(feed.compact(spark, store))
 
 
-def stream_anomaly_alerts(spark, folder):
+def stream_anomaly_alerts(spark, folder, store=None):
     """Alerts for arriving messages against historical revenue statistics."""
-    from storepulse.streaming import feed
+    store = store or fresh_dir(spark, "alert_stream")
     moments = anomalies.revenue_moments(enriched(spark, folder)).first()
-    mean, std = moments["mean_revenue"], moments["stddev_revenue"]
-    store = _first_arrivals(spark, folder, "alert_stream",
-                            lambda s: feed.alert_side_output(s, mean, std))
-    return feed.read_landed(spark, store, "alerts").drop("batch_id")
+    alerts = feed.anomaly_alerts(_land(spark, folder, store), moments["mean_revenue"],
+                                 moments["stddev_revenue"])
+    return feed.append_alerts(alerts, store)
 
 
 def lab_full_run(spark, folder):
