@@ -23,8 +23,10 @@ from pyspark.sql.types import DecimalType
 PRICE = DecimalType(24, 10)
 QUANTITY = DecimalType(10, 0)
 WHOLE = DecimalType(38, 0)
-# Below this many cents a double product is accurate to far better than
-# FAST_MARGIN of a cent (relative error of a few units in 2**-53).
+# The double product of a price, a quantity and 100 has a relative error of at
+# most 3 x 2**-53, which below 10**9 cents is less than 4 x 10**-7 of a cent.
+# A product further than FAST_MARGIN from a half cent therefore rounds to the
+# same cent as the exact one.
 FAST_LIMIT_CENTS = 1e9
 FAST_MARGIN = 1e-6
 
@@ -35,9 +37,14 @@ def _col(c: Column | str) -> Column:
 
 def exact_line_revenue(unit_price: Column | str = "unit_price",
                        quantity: Column | str = "quantity") -> Column:
-    """unit_price x quantity on decimals, rounded to cents, as a double."""
-    product = _col(unit_price).cast(PRICE) * _col(quantity).cast(QUANTITY)
-    return F.round(product, 2).cast("double")
+    """unit_price x quantity on decimals, rounded to cents, as a double.
+
+    Prices of 10^14 and more don't fit the decimal type.  Doubles of that size
+    lie further apart than a cent, so their product is taken as it is.
+    """
+    product = _col(unit_price).try_cast(PRICE) * _col(quantity).cast(QUANTITY)
+    return F.coalesce(F.round(product, 2).cast("double"),
+                      _col(unit_price) * _col(quantity).cast("double"))
 
 
 def line_revenue(unit_price: Column | str = "unit_price",

@@ -16,8 +16,8 @@ from storepulse.operators import (anomalies, approx, enrich, features, quality,
 from storepulse.session import fresh_dir, materialize
 from storepulse.sources import feature_store, till_drops
 from storepulse.streaming import feed
-from storepulse.sources.tables import (read_purchases, read_till_drops,
-                                       table_path)
+from storepulse.sources.tables import (ingest_transactions, read_purchase_feed,
+                                       read_purchases, read_till_drops, table_path)
 
 
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,8 +304,7 @@ def approx_revenue_quantiles(spark, folder):
 
 
 def approx_rfm_scores(spark, folder):
-    """RFM scores with sampled tile boundaries; the customer values are
-    written once because the sample, the count and the scoring all read them."""
+    """RFM scores; the customer values are written once because three tile plans read them."""
     values = materialize(rfm.rfm_values(enriched(spark, folder)), "rfm-values")
     return approx.approx_rfm_scores(values)
 
@@ -335,6 +334,25 @@ def read_feature_store(spark, folder):
         "transaction_id", "customer", "category", "revenue", "event_time", "region")
 
 
+def till_quarantine_summary(spark, folder):
+    """Rejected till lines per landing day and reason."""
+    lines = read_till_drops(spark, table_path(folder, "till_drops"))
+    return till_drops.quarantine_summary(till_drops.typed_till_lines(lines))
+
+
+def region_category_pivot(spark, folder):
+    """Revenue of every region for all categories; also written as a wide table."""
+    pivot = materialize(summaries.region_category_pivot(enriched(spark, folder)), "pivot")
+    summaries.wide_pivot(pivot).write.parquet(fresh_dir(spark, "region_category_wide"))
+    return pivot
+
+
+def ingest_feed_transactions(spark, folder):
+    """The sale messages in the layout of the sales feed, one row per message."""
+    source = read_purchase_feed(spark, table_path(folder, "purchase_feed"))
+    return ingest_transactions(source, {"event_id": "id", "event_time": "timestamp"})
+
+
 # Message stream ---------------------------------------------------------------------
 
 def _land(spark, folder, store) -> DataFrame:

@@ -1,10 +1,8 @@
 """The full analysis run: every analysis over the sales table, in sequence.
 
-Shared inputs (the enriched rows, the feature table, customer segments and
-z-scores) are built once and reused, so the tile and ranking plans run once
-for the whole report.  The report has one row per analysis with its row
-count and an order-insensitive fingerprint (the sum of a 64-bit hash of every
-row), which changes whenever any value of the result changes.
+The enriched rows are written once and read by every analysis.  The report has
+one row per analysis with its status, row count and a fingerprint, which
+changes whenever any value of the result changes.
 """
 
 from __future__ import annotations
@@ -16,13 +14,16 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import (anomalies, approx, enrich, features, quality,
                                   rfm, scoring, summaries, timeseries, windows)
-from storepulse.session import materialize
+from storepulse.session import fresh_dir, materialize
+from storepulse.sources import feature_store
 from storepulse.sources.tables import read_purchases, table_path
 
 
 def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
     """The analyses in run order, each a thunk producing its result."""
-    tx = enrich.enrich_transactions(purchases)
+    spark = purchases.sparkSession
+    tx = materialize(enrich.enrich_transactions(purchases), "enriched")
+    store = fresh_dir(spark, "feature_store")
     feat = features.build_feature_table(tx)
     spending = materialize(summaries.customer_spending(tx), "customer-spending")
     shared: dict[str, DataFrame] = {}
@@ -35,6 +36,10 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
     def retuned() -> DataFrame:
         return rfm.rfm_retuned(segments())
 
+    def round_trip() -> DataFrame:
+        feature_store.write_partitioned(feat, store)
+        return feature_store.verify_round_trip(feat, feature_store.read_partitioned(spark, store))
+
     def avg_unit() -> DataFrame:
         return summaries.avg_unit_revenue(tx)
 
@@ -43,10 +48,12 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("purchase_quality_profile", lambda: quality.quality_profile(purchases)),
         ("invalid_purchase_rows", lambda: quality.invalid_purchase_rows(purchases)),
         ("dedupe_purchases", lambda: quality.dedupe_purchases(purchases)),
+        ("enrich_transactions", lambda: tx),
         ("summary_statistics", lambda: summaries.summary_statistics(tx)),
         ("revenue_by_category", lambda: summaries.revenue_by_category(tx)),
         ("revenue_by_region", lambda: summaries.revenue_by_region(tx)),
-        ("region_category_pivot", lambda: summaries.region_category_pivot(tx)),
+        ("region_category_pivot", lambda: summaries.region_category_pivot(tx).withColumn(
+            "revenue_by_category", F.array_sort(F.map_entries("revenue_by_category")))),
         ("drill_down", lambda: features.drill_down(tx)),
         ("monthly_trend", lambda: summaries.monthly_trend(tx)),
         ("payment_summary", lambda: summaries.payment_summary(tx)),
@@ -55,6 +62,7 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("build_feature_table", lambda: feat),
         ("segment_customers", segments),
         ("detect_anomalies", lambda: anomalies.detect_anomalies(tx)),
+        ("revenue_moments", lambda: anomalies.revenue_moments(tx)),
         ("global_anomalies", lambda: anomalies.global_anomalies(tx)),
         ("revenue_per_unit", lambda: features.revenue_per_unit(tx)),
         ("avg_unit_revenue", avg_unit),
@@ -97,26 +105,39 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("segments_by_month_end", lambda: rfm.segments_by_month_end(tx)),
         ("approx_unique_customers_by_region", lambda: approx.approx_unique_customers_by_region(tx)),
         ("approx_revenue_quantiles", lambda: approx.approx_revenue_quantiles(tx)),
+        ("approx_rfm_scores", lambda: approx.approx_rfm_scores(
+            materialize(rfm.rfm_values(tx), "rfm-values"))),
+        ("feature_store_round_trip", round_trip),
+        ("read_feature_store", lambda: feature_store.read_partitioned(spark, store)),
     ]
 
 
-def fingerprint(step: int, name: str, result: DataFrame) -> DataFrame:
-    """One report row: step, analysis name, row count and content hash."""
-    # Star expansion hashes every column by position, so result columns whose
-    # names differ only in case (pivoted exact-text values) stay distinct.
-    digest = F.sum(F.expr("xxhash64(*)").cast("decimal(38,0)"))
-    return result.agg(F.count(F.lit(1)).alias("rows"), digest.alias("fingerprint")).select(
-        F.lit(step).alias("step"), F.lit(name).alias("analysis"), "rows",
-        F.coalesce(F.col("fingerprint"), F.lit(0)).cast("decimal(38,0)").alias("fingerprint"))
+def fingerprint(result: DataFrame) -> tuple[int, str]:
+    """Row count and content hash of a result.
+
+    Every column is hashed on its own and the hashes are added up, so neither
+    the order of rows nor the pairing of values between repeated rows matters.
+    """
+    plain = result.toDF(*[f"c{at}" for at in range(len(result.columns))])
+    sums = [F.sum(F.xxhash64(F.lit(at), F.col(name)).cast("decimal(38,0)"))
+            for at, name in enumerate(plain.columns)]
+    rows, *hashes = plain.agg(F.count("*"), *sums).first()
+    return rows, f"{sum(int(value or 0) for value in hashes) % 2**64:016x}"
 
 
 def full_run(purchases: DataFrame) -> DataFrame:
-    """Run every analysis and return one report row per analysis."""
-    report = None
+    """Run the analyses one after another and report each in a row.
+
+    A step that fails is reported with its error; the others still run.
+    """
+    report = []
     for step, (name, build) in enumerate(analyses(purchases), start=1):
-        row = fingerprint(step, name, build())
-        report = row if report is None else report.unionByName(row)
-    return report
+        try:
+            report.append((step, name, "done", *fingerprint(build()), None))
+        except Exception as error:
+            report.append((step, name, "failed", None, None, str(error).split("\n")[0]))
+    return purchases.sparkSession.createDataFrame(
+        report, "step int, analysis string, status string, rows long, fingerprint string, error string")
 
 
 def lab_full_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,16 +85,37 @@ def payment_cohorts(tx: DataFrame, methods: Sequence[str] = ("credit_card", "cas
     return payment_summary(tx.where(F.col("payment_method").isin(list(methods))))
 
 
-def region_category_pivot(tx: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
-    """A row per region and a column per category holding the revenue total.
+def region_category_pivot(tx: DataFrame) -> DataFrame:
+    """A row per region with a map from every exact category to its revenue total.
 
-    Empty cells stay NULL.  Pass ``values`` to skip the extra job that
-    discovers the category values.
+    Sales without a category are summed in ``no_category_revenue``.  A map
+    keeps apart categories that differ in case only, which column names can't.
     """
-    grouped = tx.groupBy("region")
-    pivoted = grouped.pivot("category", list(values)) if values is not None \
-        else grouped.pivot("category")
-    return pivoted.agg(from_cents(money_sum("revenue")))
+    cells = tx.groupBy("region", "category").agg(from_cents(money_sum("revenue")).alias("_total"))
+    entry = F.when(F.col("category").isNotNull(), F.struct("category", "_total"))
+    return cells.groupBy("region").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("revenue_by_category"),
+        F.max(F.when(F.col("category").isNull(), F.col("_total"))).alias("no_category_revenue"))
+
+
+def wide_pivot(pivot: DataFrame) -> DataFrame:
+    """The pivot with one column per category; a missing entry is NULL.
+
+    Column names that differ in case only, or equal another column's, get a
+    number, in the order of the categories.
+    """
+    found = pivot.select(F.explode(F.map_keys("revenue_by_category")).alias("name")).distinct()
+    names, taken = {}, {"region", "no_category_revenue"}
+    for category in sorted(row["name"] for row in found.collect()):
+        name, number = category, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{category} ({number})"
+        taken.add(name.lower())
+        names[category] = name
+    return pivot.select("region", *[
+        F.try_element_at("revenue_by_category", F.lit(category)).alias(name)
+        for category, name in names.items()], "no_category_revenue")
 
 
 def avg_unit_revenue(tx: DataFrame) -> DataFrame:

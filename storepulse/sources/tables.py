@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from storepulse.schemas import (PURCHASE_FEED_SCHEMA, PURCHASES_SCHEMA,
                                 TILL_DROPS_SCHEMA)
@@ -34,10 +35,15 @@ def ingest_transactions(source: DataFrame, mapping: dict[str, str] | None = None
 
     ``mapping`` renames source columns to schema names; every schema column is
     then cast to its type, so a source with text cells or wider ints works.
+    Times become text without the fraction of a second.
     """
     mapping = mapping or {}
     cols = []
     for field in PURCHASES_SCHEMA.fields:
         src = next((k for k, v in mapping.items() if v == field.name), field.name)
-        cols.append(F.col(src).cast(field.dataType).alias(field.name))
+        value = F.col(src)
+        if field.name == "timestamp" and isinstance(source.schema[src].dataType,
+                                                    (TimestampType, TimestampNTZType)):
+            value = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+        cols.append(value.cast(field.dataType).alias(field.name))
     return source.select(*cols)

@@ -64,19 +64,28 @@ def quarantined_lines(typed: DataFrame) -> DataFrame:
 
 
 def accepted_sales(typed: DataFrame) -> DataFrame:
-    """Valid lines, one per id: the one with the smallest (file_name, line_no).
+    """Valid lines, one per id: the first delivery's.
 
-    A re-sent file repeats its lines under the same ids; the min-struct hash
-    aggregate keeps the first delivery without sorting any group.
+    A file named ``...-resend.csv`` repeats lines of an earlier one under the
+    same ids, so its lines come last; then the smallest (file_name, line_no) wins.
     """
     rest = [c for c in PURCHASE_COLUMNS if c != "id"]
-    first = F.min(F.struct("file_name", "line_no", *rest)).alias("first")
+    resent = F.coalesce(F.col("file_name").endswith("-resend.csv"), F.lit(False))
+    first = F.min(F.struct(resent.alias("resent"), "file_name", "line_no", *rest)).alias("first")
     kept = typed.where(F.col("reason").isNull()).groupBy("id").agg(first)
     return kept.select("id", *[F.col(f"first.{c}").alias(c) for c in rest],
                        F.col("first.file_name").alias("file_name"),
                        F.col("first.line_no").alias("line_no"))
 
 
+def quarantine_summary(typed: DataFrame) -> DataFrame:
+    """Rejected lines per landing day, taken from the file name, and reason."""
+    day = F.regexp_extract("file_name", r"^landing/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return (typed.where(F.col("reason").isNotNull())
+            .groupBy(day.try_cast("date").alias("landing_day"), "reason")
+            .agg(F.count("*").alias("rejected_lines")))
+
+
 def ingest_till_drops(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Typed sales rows from till lines; rejected lines go to quarantine.
 

@@ -37,15 +37,15 @@ def _positions(rows, key):
     return {row["customer"]: i + 1 for i, row in enumerate(ordered)}
 
 
-def test_sampled_rfm_tiles_move_only_near_boundaries(spark):
-    # A made-up customer table, large enough that the boundaries are sampled.
+def test_approximate_rfm_tiles_move_only_near_boundaries(spark):
+    # A made-up customer table, with many ties.
     rnd = random.Random(9)
     n = 60000
     rows = [(f"c{i:06d}", rnd.randint(0, 500), rnd.randint(1, 40), round(rnd.uniform(0, 5000), 2))
             for i in range(n)]
     values = spark.createDataFrame(rows, "customer string, recency_days int, frequency long, monetary double")
     exact = {r.customer: r for r in rfm.rfm_scores(values).collect()}
-    est = {r.customer: r for r in approx.approx_rfm_scores(values, sample_size=50000).collect()}
+    est = {r.customer: r for r in approx.approx_rfm_scores(values).collect()}
     assert est.keys() == exact.keys()
     dicts = [{"customer": c, "recency_days": r.recency_days, "frequency": r.frequency,
               "monetary": r.monetary} for c, r in exact.items()]

@@ -126,7 +126,8 @@ def test_missing_cohort_counts_as_zero_and_missing_pivot_cell_is_null(spark):
                          sale(2, pay="credit_card", region="Y", category="b")])
     gap = summaries.payment_gap(tx).first()
     assert (gap.avg_b, gap.difference, gap.higher) == (0.0, 10.0, "credit_card")
-    cells = {r.region: (r.a, r.b) for r in summaries.region_category_pivot(tx, ["a", "b"]).collect()}
+    wide = summaries.wide_pivot(summaries.region_category_pivot(tx))
+    cells = {r.region: (r.a, r.b) for r in wide.collect()}
     assert cells == {"X": (10.0, None), "Y": (None, 10.0)}
 
 

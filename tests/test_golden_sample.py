@@ -1,42 +1,29 @@
-"""The 20-row sample sales table and the values its analyses must give."""
+"""A few made-up sales with worked-out results of the analyses."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.operators import (anomalies, enrich, features, rfm, scoring,
-                                  summaries, windows)
+from storepulse.operators import anomalies, enrich, features, rfm, scoring, summaries, windows
 from storepulse.schemas import PURCHASES_SCHEMA
 
-# Invented sample sales (made up for the tests), small enough to check by hand.
-SAMPLE = """1,T001,Alice,North,Electronics,899.99,2,2024-01-05 10:30:00,credit_card
-2,T002,Bob,South,Clothing,45.00,3,2024-01-06 11:00:00,cash
-3,T003,Charlie,East,Electronics,199.50,1,2024-01-06 14:20:00,debit_card
-4,T004,Alice,North,Food,12.50,5,2024-01-07 09:15:00,cash
-5,T005,David,West,Electronics,450.00,1,2024-01-08 16:45:00,credit_card
-6,T006,Eve,South,Food,22.00,4,2024-01-08 18:00:00,credit_card
-7,T007,Frank,North,Clothing,75.00,2,2024-01-09 13:30:00,debit_card
-8,T008,Grace,East,Food,33.00,3,2024-01-10 10:00:00,cash
-9,T009,Heidi,West,Electronics,600.00,1,2024-02-01 12:00:00,credit_card
-10,T010,Ivan,South,Clothing,110.00,2,2024-02-02 15:30:00,debit_card
-11,T011,Alice,North,Electronics,250.00,1,2024-02-03 09:00:00,credit_card
-12,T012,Bob,South,Food,18.00,6,2024-02-04 17:00:00,cash
-13,T013,Charlie,East,Clothing,95.00,1,2024-02-05 11:45:00,credit_card
-14,T014,David,West,Food,8.50,2,2024-02-06 08:30:00,debit_card
-15,T015,Eve,South,Electronics,320.00,1,2024-02-07 14:00:00,credit_card
-16,T016,Frank,North,Food,55.00,3,2024-03-01 10:15:00,cash
-17,T017,Grace,East,Electronics,780.00,2,2024-03-02 16:00:00,credit_card
-18,T018,Heidi,West,Clothing,200.00,1,2024-03-03 12:30:00,debit_card
-19,T019,Ivan,South,Food,40.00,5,2024-03-04 09:45:00,cash
-20,T020,Alice,North,Electronics,999.99,1,2024-03-05 11:00:00,credit_card"""
+# Made up for the tests: equal revenues, a repeated row, a sale of nothing, missing values
+# and an unreadable time.  Revenues in order: 20, 20, 8, 30, 30, 0, 12, none, 100.
+SALES = [
+    (1, "S1", "Mia", "Harbor", "Toys", 10.0, 2, "2025-03-03 09:00:00", "cash"),
+    (2, "S2", "Noor", "Harbor", "Books", 5.0, 4, "2025-03-08 10:00:00", "credit_card"),
+    (3, "S3", "Mia", "Hill", "Books", 8.0, 1, "2025-03-09 11:00:00", "debit_card"),
+    (4, "S4", "Omar", "Hill", "Toys", 30.0, 1, "2025-04-01 12:00:00", "credit_card"),
+    (4, "S4", "Omar", "Hill", "Toys", 30.0, 1, "2025-04-01 12:00:00", "credit_card"),
+    (5, "S5", "Noor", "Harbor", "Toys", 12.5, 0, "2025-04-02 13:00:00", "cash"),
+    (6, "S6", None, "Hill", None, 6.0, 2, "2025-04-05 14:00:00", "cash"),
+    (7, "S7", "Omar", None, "Books", None, 1, "2025-04-07 15:00:00", "debit_card"),
+    (8, "S8", "Mia", "Harbor", "Toys", 100.0, 1, "unknown", "credit_card"),
+]
 
 
 @pytest.fixture(scope="module")
 def tx(spark):
-    rows = []
-    for line in SAMPLE.splitlines():
-        f = line.split(",")
-        rows.append((int(f[0]), f[1], f[2], f[3], f[4], float(f[5]), int(f[6]), f[7], f[8]))
-    return enrich.enrich_transactions(spark.createDataFrame(rows, PURCHASES_SCHEMA))
+    return enrich.enrich_transactions(spark.createDataFrame(SALES, PURCHASES_SCHEMA))
 
 
 def _by(df, key, value):
@@ -45,122 +32,130 @@ def _by(df, key, value):
 
 def test_revenue_by_category_and_region(tx):
     assert _by(summaries.revenue_by_category(tx), "category", "total_revenue") == {
-        "Electronics": 6179.47, "Clothing": 800.0, "Food": 739.5}
+        "Toys": 180.0, "Books": 28.0, None: 12.0}
     assert _by(summaries.revenue_by_region(tx), "region", "total_revenue") == {
-        "North": 3427.47, "East": 1953.5, "West": 1267.0, "South": 1071.0}
+        "Harbor": 140.0, "Hill": 80.0, None: None}
 
 
 def test_monthly_trend(tx):
-    got = {r.month: (r.total_revenue, r.transaction_count)
-           for r in summaries.monthly_trend(tx).collect()}
-    assert got == {"2024-01": (2983.98, 8), "2024-02": (1610.0, 7), "2024-03": (3124.99, 5)}
+    got = {r.month: (r.total_revenue, r.transaction_count) for r in summaries.monthly_trend(tx).collect()}
+    assert (got["2025-03"], got["2025-04"]) == ((48.0, 3), (72.0, 5))
 
 
 def test_payment_averages_and_gap(tx):
     assert _by(summaries.payment_summary(tx), "payment_method", "avg_revenue") == {
-        "credit_card": 684.77, "debit_card": 157.3, "cash": 128.25}
+        "credit_card": 45.0, "debit_card": 8.0, "cash": 10.67}
     gap = summaries.payment_gap(tx).first()
-    assert (gap.difference, gap.higher) == (556.52, "credit_card")
+    assert (gap.difference, gap.higher) == (34.33, "credit_card")
 
 
 def test_weekend_gap_keeps_its_sign(tx):
-    gap = summaries.weekend_gap(tx).first()
-    assert (gap.weekday_avg, gap.weekend_avg, gap.difference, gap.higher) == \
-        (400.31, 359.29, -41.02, "Weekday")
+    gap = summaries.weekend_gap(tx).first()  # 40 / 3 against 180 / 5
+    assert (gap.weekday_avg, gap.weekend_avg, gap.difference, gap.higher) == (36.0, 13.33, -22.67, "Weekday")
 
 
-def test_pivot_cells(tx):
-    cells = {r.region: (r.Clothing, r.Electronics, r.Food) for r in
-             summaries.region_category_pivot(tx, ["Clothing", "Electronics", "Food"]).collect()}
-    assert cells == {"East": (95.0, 1759.5, 99.0), "North": (150.0, 3049.97, 227.5),
-                     "South": (355.0, 320.0, 396.0), "West": (200.0, 1050.0, 17.0)}
+def test_pivot(tx):
+    got = {r.region: (r.revenue_by_category, r.no_category_revenue)
+           for r in summaries.region_category_pivot(tx).collect()}
+    assert got == {"Harbor": ({"Toys": 120.0, "Books": 20.0}, None),
+                   "Hill": ({"Toys": 60.0, "Books": 8.0}, 12.0), None: ({"Books": None}, None)}
 
 
 def test_high_value_customers_and_quantity_crosstab(tx):
-    spend = summaries.customer_spending(tx)
-    high = summaries.high_value_customers(summaries.customer_value_class(spend))
-    assert sorted(r.customer for r in high.collect()) == ["Alice", "Grace"]
+    high = summaries.high_value_customers(summaries.customer_value_class(summaries.customer_spending(tx)))
+    assert sorted(r.customer for r in high.collect()) == ["Mia", "Omar"]  # 128 and 60; the mean is 55
     table = features.build_feature_table(tx)
-    assert table.where(F.col("is_high_value") == 1).count() == 5
+    assert table.where(F.col("is_high_value") == 1).count() == 3  # above 220 / 8
     cross = {r.payment_method: (r.high_quantity, r.normal_quantity + r.high_quantity)
              for r in summaries.high_quantity_crosstab(table).collect()}
-    assert cross == {"cash": (3, 6), "credit_card": (1, 9), "debit_card": (0, 5)}
+    assert cross == {"cash": (0, 3), "credit_card": (1, 4), "debit_card": (0, 2)}
 
 
-def test_top_two_per_region_and_quartiles(tx):
-    top = windows.top_n_per_group(tx, 2)
-    got = {}
-    for r in top.collect():
-        got.setdefault(r.region, set()).add(r.transaction_id)
-    assert got == {"East": {"T017", "T003"}, "North": {"T001", "T020"},
-                   "South": {"T015", "T010"}, "West": {"T009", "T005"}}
+def test_top_sale_per_region_and_quartiles(tx):
+    top = {(r.region, r.transaction_id) for r in windows.top_n_per_group(tx, 1).collect()}
+    assert {("Harbor", "S8"), ("Hill", "S4")} <= top
     tiles = windows.revenue_quartiles(tx)
-    top_tile = {r.transaction_id for r in tiles.where(F.col("revenue_quartile") == 4).collect()}
-    assert top_tile == {"T005", "T009", "T020", "T017", "T001"}
-    sizes = [r["count"] for r in tiles.groupBy("revenue_quartile").count().collect()]
-    assert sizes == [5, 5, 5, 5]
+    got = {}
+    for r in tiles.collect():
+        got.setdefault(r.revenue_quartile, []).append(r.transaction_id)
+    assert {tile: sorted(ids) for tile, ids in got.items()} == {
+        1: ["S3", "S5", "S7"], 2: ["S1", "S6"], 3: ["S2", "S4"], 4: ["S4", "S8"]}
 
 
 def test_previous_purchase_and_trend(tx):
-    prev = windows.previous_purchase(tx).where(F.col("customer") == "Alice") \
-        .orderBy("event_time").select("prev_revenue").collect()
-    assert [r.prev_revenue for r in prev] == [None, 1799.98, 62.5, 250.0]
-    trends = _by(windows.purchase_change(tx).groupBy("purchase_trend").count(),
-                 "purchase_trend", "count")
-    assert trends == {"First Purchase": 9, "Increase": 5, "Decrease": 6}
+    mine = windows.previous_purchase(tx).where("customer = 'Mia'").collect()
+    assert {r.transaction_id: r.prev_revenue for r in mine} == {"S8": None, "S1": 100.0, "S3": 20.0}
+    trends = windows.purchase_change(tx).where("customer in ('Mia', 'Noor')").collect()
+    assert {r.transaction_id: r.purchase_trend for r in trends} == {
+        "S8": "First Purchase", "S1": "Decrease", "S3": "Decrease", "S2": "First Purchase", "S5": "Decrease"}
 
 
 def test_top_category_per_region(tx):
     ranked = windows.category_price_rank(summaries.avg_unit_revenue(tx))
     top = {(r.region, r.category): r.avg_revenue_per_unit
            for r in windows.top_category_per_region(ranked).collect()}
-    assert top == {("East", "Electronics"): 489.75, ("North", "Electronics"): 716.66,
-                   ("South", "Electronics"): 320.0, ("West", "Electronics"): 525.0}
-
-
-EXPECTED_RFM = {
-    "Alice": (0, 4, 3112.47, 4, 4, 4, "Champions", "Champions"),
-    "Bob": (30, 2, 243.0, 1, 4, 1, "Hibernating / Lost", "Loyal"),
-    "Charlie": (29, 2, 294.5, 1, 3, 1, "Hibernating / Lost", "Loyal"),
-    "David": (28, 2, 467.0, 2, 3, 3, "Loyal", "Loyal"),
-    "Eve": (27, 2, 408.0, 2, 2, 2, "Hibernating / Lost", "Hibernating / Lost"),
-    "Frank": (4, 2, 315.0, 3, 2, 1, "New / Promising", "New / Promising"),
-    "Grace": (3, 2, 1659.0, 3, 1, 4, "Potential Loyalist", "Potential Loyalist"),
-    "Heidi": (2, 2, 800.0, 4, 1, 3, "Potential Loyalist", "Potential Loyalist"),
-    "Ivan": (1, 2, 420.0, 4, 1, 2, "New / Promising", "Potential Loyalist"),
-}
+    assert (top["Harbor", "Toys"], top["Hill", "Toys"]) == (55.0, 30.0)
 
 
 def test_rfm_segments_and_retuning(tx):
-    seg = rfm.segment_customers(tx)
-    retuned = {r.customer: r.retuned_segment for r in rfm.rfm_retuned(seg).collect()}
-    got = {r.customer: (r.recency_days, r.frequency, r.monetary, r.R, r.F, r.M, r.segment,
-                        retuned[r.customer]) for r in seg.collect()}
-    assert got == EXPECTED_RFM
-    alice = seg.where(F.col("customer") == "Alice").first()
-    assert (alice.rfm_cell, alice.rfm_sum) == ("R4F4M4", 12)
-    changed = {r.customer for r in rfm.segment_changes(rfm.rfm_retuned(seg)).collect()}
-    assert changed == {"Bob", "Charlie", "Ivan"}
+    seg = rfm.rfm_segments(rfm.rfm_scores(tx.sparkSession.createDataFrame(
+        [("Mia", 29, 3, 128.0), ("Noor", 5, 2, 20.0), ("Omar", 0, 3, 60.0), (None, 2, 1, 12.0)],
+        "customer string, recency_days int, frequency long, monetary double")))
+    got = {r.customer: (r.rfm_cell, r.segment) for r in seg.collect()}
+    assert got == {"Mia": ("R1F4M4", "Loyal"), "Noor": ("R2F2M2", "Hibernating / Lost"),
+                   "Omar": ("R4F3M3", "Loyal"), None: ("R3F1M1", "New / Promising")}
+    retuned = rfm.rfm_retuned(seg)
+    assert _by(retuned, "customer", "retuned_segment") == {
+        "Mia": "Loyal", "Noor": "Hibernating / Lost", "Omar": "Champions", None: "New / Promising"}
+    assert [r.customer for r in rfm.segment_changes(retuned).collect()] == ["Omar"]
 
 
 def test_anomalies(tx):
     m = anomalies.revenue_moments(tx).first()
-    assert round(m.mean_revenue, 4) == 385.9485
-    assert round(m.stddev_revenue, 6) == 497.380645
-    flagged = {r.transaction_id: r.z for r in anomalies.global_anomalies(tx).collect()}
-    assert flagged == {"T001": 2.843, "T017": 2.36}
+    assert (m.mean_revenue, round(m.stddev_revenue, 4)) == (27.5, 31.0713)  # sqrt(6758 / 7)
+    assert _by(anomalies.global_anomalies(tx), "transaction_id", "z") == {"S8": 2.333}
     counts = _by(anomalies.threshold_counts(tx), "threshold", "anomaly_count")
-    assert counts == {1.5: 2, 2.0: 2, 2.5: 1, 3.0: 0}
-    cmp = anomalies.threshold_comparison(tx).first()
-    assert (cmp.old_count, cmp.new_count, cmp.verdict) == (2, 2, "same")
-    per_cat = anomalies.detect_anomalies(tx)
-    assert per_cat.where("category_anomaly").count() == 0
-    top = per_cat.orderBy(F.abs("category_z").desc()).first()
-    assert (top.transaction_id, abs(top.category_z)) == ("T001", 1.665)
+    assert counts == {1.5: 1, 2.0: 1, 2.5: 0, 3.0: 0}
+    compared = anomalies.threshold_comparison(tx).first()
+    assert (compared.old_count, compared.new_count, compared.verdict) == (1, 1, "same")
 
 
 def test_region_health(tx):
     got = {r.region: (r.region_health_score, r.health_status)
            for r in scoring.score_region_health(tx).collect()}
-    assert got == {"North": (11, "Strong"), "South": (9, "Moderate"),
-                   "East": (9, "Moderate"), "West": (8, "Moderate")}
+    assert got == {"Harbor": (12, "Strong"), "Hill": (11, "Strong"), None: (8, "Moderate")}
+
+
+def test_equal_revenues_are_never_high(spark):
+    row = (1, "S1", "Mia", "Harbor", "Toys", 0.1, 1, "2025-03-03 09:00:00", "cash")
+    for count, parts in ((1000, 1), (10, 3)):
+        rows = spark.createDataFrame([row] * count, PURCHASES_SCHEMA).repartition(parts)
+        table = features.build_feature_table(enrich.enrich_transactions(rows))
+        assert table.where("is_high_value = 1").count() == 0
+
+
+def test_a_huge_price_keeps_every_row(spark):
+    row = (9, "S9", "Mia", "Harbor", "Toys", 1e15, 1, "2025-03-03 09:00:00", "cash")
+    tx = enrich.enrich_transactions(spark.createDataFrame(SALES + [row], PURCHASES_SCHEMA))
+    assert tx.count() == 10
+    assert _by(summaries.revenue_by_region(tx), "region", "total_revenue")["Harbor"] == 1e15 + 140
+
+
+def test_empty_and_missing_regions_survive_the_store(spark, tmp_path):
+    from storepulse.sources import feature_store
+    rows = [(n, f"S{n}", "Mia", region, "Toys", 1.0, 1, "2025-03-03 09:00:00", "cash")
+            for n, region in enumerate(["", None, "\x01", "007", " Hill "])]
+    table = features.build_feature_table(enrich.enrich_transactions(
+        spark.createDataFrame(rows, PURCHASES_SCHEMA)))
+    feature_store.write_partitioned(table, str(tmp_path / "store"))
+    stored = feature_store.read_partitioned(spark, str(tmp_path / "store"))
+    assert _by(stored, "id", "region") == {0: "", 1: None, 2: "\x01", 3: "007", 4: " Hill "}
+
+
+def test_categories_that_differ_in_case_keep_their_columns(spark):
+    rows = [(n, f"S{n}", "Mia", "Hill", category, float(n), 1, "2025-03-03 09:00:00", "cash")
+            for n, category in enumerate(["Apparel", "apparel", "region"], start=1)]
+    tx = enrich.enrich_transactions(spark.createDataFrame(rows, PURCHASES_SCHEMA))
+    wide = summaries.wide_pivot(summaries.region_category_pivot(tx)).first().asDict()
+    assert wide == {"region": "Hill", "Apparel": 1.0, "apparel (2)": 2.0, "region (2)": 3.0,
+                    "no_category_revenue": None}

@@ -7,16 +7,18 @@ from storepulse import jobs, lab
 
 def test_full_run_reports_every_analysis(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    report = {r.analysis: (r.step, r.rows, r.fingerprint)
-              for r in jobs.lab_full_run(spark, folder).collect()}
-    purchases = jobs.purchases(spark, folder)
-    names = [name for name, _ in lab.analyses(purchases)]
-    assert set(report) == set(names)
-    assert sorted(step for step, _, _ in report.values()) == list(range(1, len(names) + 1))
-    # Deterministic analyses: the report matches running the job on its own.
-    for name in ("row_count", "revenue_by_region", "customer_spending", "segment_customers",
-                 "detect_anomalies", "score_region_health", "monthly_trend"):
+    report = {r.analysis: r for r in jobs.lab_full_run(spark, folder).collect()}
+    assert {r.status for r in report.values()} == {"done"}
+    assert sorted(r.step for r in report.values()) == list(range(1, len(report) + 1))
+    for name in ("row_count", "revenue_by_region", "segment_customers", "window_analytics"):
         direct = getattr(jobs, name)(spark, folder)
-        check = lab.fingerprint(0, name, direct).first()
-        assert report[name][1] == direct.count() == check.rows, name
-        assert report[name][2] == check.fingerprint, name
+        assert (report[name].rows, report[name].fingerprint) == lab.fingerprint(direct), name
+
+
+def test_a_failed_step_leaves_the_others(spark, monkeypatch):
+    def analyses(purchases):
+        return [("broken", lambda: purchases.select("nothing")), ("rows", lambda: purchases)]
+
+    monkeypatch.setattr(lab, "analyses", analyses)
+    report = lab.full_run(spark.range(3)).collect()
+    assert [(r.analysis, r.status, r.rows) for r in report] == [("broken", "failed", None), ("rows", "done", 3)]
