@@ -22,5 +22,5 @@ valid AS (
     AND try_strptime(t_ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 )
 SELECT id, transaction_id, customer, region, category, unit_price, quantity, timestamp, payment_method, file_name, line_no
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name, line_no) AS rn FROM valid)
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(file_name LIKE '%-resend.csv', false), file_name, line_no) AS rn FROM valid)
 WHERE rn = 1
