@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import (anomalies, approx, enrich, features, quality,
-                                  rfm, scoring, summaries, timeseries, windows)
+from storepulse.operators import (anomalies, approx, customers, enrich, features, quality, rfm,
+                                  scoring, standardize, summaries, timeseries, windows)
 from storepulse.session import fresh_dir, materialize
 from storepulse.sources import feature_store, till_drops
 from storepulse.streaming import feed
@@ -353,6 +353,37 @@ def ingest_feed_transactions(spark, folder):
     return ingest_transactions(source, {"event_id": "id", "event_time": "timestamp"})
 
 
+def standardize_sales_text(spark, folder):
+    """The sales feed with one spelling for every customer, region, category and payment method."""
+    return standardize.standardize(purchases(spark, folder))
+
+
+def customer_retention(spark, folder):
+    """How many of the customers won in each month come back in later months."""
+    rows = standardize.standardize(purchases(spark, folder).select("customer", "timestamp"), {"customer": " "})
+    return customers.customer_retention(enrich.with_event_time(rows))
+
+
+def category_cross_sell(spark, folder):
+    """How many customers buy from two categories, and how much likelier than others."""
+    rows = purchases(spark, folder).select("customer", "category")
+    return customers.category_cross_sell(standardize.standardize(rows, {"customer": " ", "category": " "}))
+
+
+def sales_ledger(spark, folder):
+    """One table of all sales, from the feed, the messages and the till files, each transaction once."""
+    feed_rows = quality.dedupe_purchases(purchases(spark, folder))
+    messages = read_purchase_feed(spark, table_path(folder, "purchase_feed"))
+    message_rows = ingest_transactions(feed.current_messages(messages),
+                                       {"event_id": "id", "event_time": "timestamp"})
+    till_rows = till_drops.ingest_till_drops(read_till_drops(spark, table_path(folder, "till_drops")),
+                                             fresh_dir(spark, "ledger_quarantine"))
+    out = fresh_dir(spark, "sales_ledger")
+    quality.merge_sources({"purchases": feed_rows, "purchase_feed": message_rows,
+                           "till_drops": till_rows}).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Message stream ---------------------------------------------------------------------
 
 def _land(spark, folder, store) -> DataFrame:
