@@ -44,10 +44,9 @@ def test_ingest_validates_and_deduplicates(spark, tmp_path):
     got = {r.id: r for r in out.collect()}
     assert set(got) == {100, 105}
     first = got[100]
-    # Of the two copies the one with the smallest (file_name, line_no) is kept:
-    # '-' sorts before '.', so here that is the re-sent file's line.
+    # Of the two copies the first delivery's is kept, though the re-sent file sorts before it.
     assert (first.unit_price, first.quantity, first.timestamp, first.file_name, first.line_no) == \
-        (12.5, 3, "2025-01-02 10:00:00", "landing/2025-01-02/till-001-1-resend.csv", 2)
+        (12.5, 3, "2025-01-02 10:00:00", "landing/2025-01-02/till-001-1.csv", 2)
     assert (got[105].unit_price, got[105].quantity, got[105].customer) == (-4.25, -1, None)
     reasons = {r.line_no: r.reason for r in spark.read.parquet(quarantine).collect()}
     assert reasons == {3: "bad_price", 4: "bad_price", 5: "bad_quantity", 6: "bad_timestamp",
