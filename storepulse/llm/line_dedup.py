@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -16,9 +17,8 @@ LEAST_WORDS = 10
 #: Narrow tables of up to this many documents are broadcast instead of moving the texts.
 FEW_DOCUMENTS = 300_000
 
-#: Role of a line in a variant: both lines lost the word at the same place,
-#: the line is the variant itself, or the line has one word more.
-SAME_LENGTH, SHORTER, LONGER = 0, 1, 2
+#: Base of the word-sequence hashes.
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def _digest(words: list[str], tag: str) -> int:
@@ -48,15 +48,18 @@ def line_keys(text: str | None) -> list[dict]:
     return found
 
 
-def variants(line: str) -> list[dict]:
-    """Hashes of the line with each one word deleted, and of the whole line."""
-    words = line.split()
-    found = [{"variant": _digest(words, ""), "role": SHORTER}]
-    for at in range(len(words)):
-        rest = words[:at] + words[at + 1:]
-        found.append({"variant": _digest(rest, ""), "role": LONGER})
-        found.append({"variant": _digest(rest, str(at)), "role": SAME_LENGTH})
-    return found
+def variants(line: str) -> np.ndarray:
+    """Hash of the whole line, followed by its hash without each one of the words.
+
+    A sequence hashes to the sum of its words' hashes times powers of FACTOR,
+    so the words before and after a deleted one need adding up only once.
+    """
+    words = np.array([xxhash.xxh3_64_intdigest(word) for word in line.split()], dtype=np.uint64)
+    powers = np.cumprod(np.full(len(words) + 1, FACTOR, dtype=np.uint64))
+    none = np.zeros(1, dtype=np.uint64)
+    before = np.concatenate([none, np.cumsum(words * powers[1:])])
+    after = np.concatenate([np.cumsum((words * powers[:-1])[::-1])[::-1], none])
+    return np.concatenate([before[-1:], before[:-1] + after[1:]]).view(np.int64)
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -87,17 +90,19 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame, key: str, scratch:
         .select("id", F.explode(pick(F.struct("text", "numbers"))).alias("at"))
         .select(F.struct("id", "at.no").alias("place"), "at.line"), "near")
 
-    keyed = pa.list_(pa.struct([("variant", pa.int64()), ("role", pa.int8())]))
-    spread = column_function(lambda lines: [variants(line) for line in lines], keyed,
-                             "array<struct<variant:long,role:byte>>")
-    keys = near.select("place", F.explode(spread("line")).alias("key")).select("place", "key.*")
-    first = lambda *roles: F.min(F.when(F.col("role").isin(*roles), F.col("place")))
-    groups = scratch.write(
-        keys.groupBy("variant").agg(F.count("*").alias("n"), first(SAME_LENGTH, SHORTER).alias("short"),
-                                    first(SAME_LENGTH, LONGER).alias("long"))
-        .filter("n > 1 and short is not null and long is not null").drop("n"), "groups")
-    earlier = F.when(F.col("role") == SHORTER, F.col("long")).otherwise(F.col("short"))
-    pairs = (keys.join(groups, "variant").select("place", earlier.alias("earlier"))
+    spread = column_function(lambda lines: [variants(line) for line in lines],
+                             pa.list_(pa.int64()), "array<long>")
+    keys = near.select("place", F.posexplode(spread("line")).alias("at", "variant"))
+    # Two lines of equal length match if they lose the same place and the rest is equal.
+    groups = scratch.write(keys.filter("at > 0").groupBy("variant", "at").count()
+                           .filter("count > 1").select("variant", "at"), "groups")
+    changed = scratch.write(keys.join(broadcast_if_small(groups), ["variant", "at"]), "changed")
+    first = changed.groupBy("variant", "at").agg(F.min("place").alias("earlier"))
+    # A line with one word more matches the line that is left when it loses that word.
+    whole = scratch.write(keys.filter("at = 0").select("variant", F.col("place").alias("other")), "whole")
+    added = keys.filter("at > 0").join(broadcast_if_small(whole), "variant").select(
+        F.greatest("place", "other").alias("place"), F.least("place", "other").alias("earlier"))
+    pairs = (changed.join(first, ["variant", "at"]).select("place", "earlier").unionByName(added)
              .filter("earlier < place").distinct())
     verify = column_function(
         lambda rows: [within_one_word(row["line"], row["before"]) for row in rows],
