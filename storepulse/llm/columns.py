@@ -40,6 +40,8 @@ def column_function(work: Callable[[list], list], arrow_type: pa.DataType, spark
         for column in columns:
             parts = [pa.array(work(part.to_pylist()), arrow_type) for part in runs(column)]
             yield pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
+            parts.clear()
+            pa.default_memory_pool().release_unused()  # workers live on after their task
 
     apply.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, spark_type)

@@ -26,7 +26,7 @@ START = "\x02"
 FACTOR = 0x9E3779B97F4A7C15
 
 #: Characters looked at together.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 #: Log-probability of a character never seen in training, out of 2^17 likely ones.
 UNSEEN = float(np.log(2.0 ** -17))
