@@ -143,7 +143,9 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     removed = (lines.select("line", "place").join(first, "line")
                .filter("near or place <> first").select("place.*").distinct()
                .groupBy("id").agg(F.collect_list("no").alias("numbers")))
-    return scratch.write(removed, "removed").withColumnRenamed("id", key)
+    removed = scratch.write(removed, "removed").withColumnRenamed("id", key)
+    scratch.drop("lines", "distinct", "shared", "wanted", "near", "groups", "changed", "whole")
+    return removed
 
 
 def without_repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFrame:

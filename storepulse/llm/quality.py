@@ -58,6 +58,7 @@ def _classified(documents: DataFrame, trusted: DataFrame, key: str, order: int,
     limit = slack * _by_language(_quantiles(held_out, "excess", high), "value")
 
     scored, perplexity = score(documents)
+    scratch.drop("model", "held-out")
     accepted = free_name(scored, "accepted")
     verdict = _excess(perplexity, median) <= limit
     # Without held-out documents there is no limit.

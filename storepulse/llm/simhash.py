@@ -141,6 +141,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     distinct = scratch.write(prints.groupBy("print").agg(F.min("node").alias("node")), "distinct")
     links = _near_links(spark, distinct, radius, together, scratch)
     components = connected_components(links, scratch)
+    scratch.drop("crowded")
     grouped = distinct.join(components, "node", "left").select(
         "print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(grouped, "print").select(
