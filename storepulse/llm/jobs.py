@@ -89,9 +89,8 @@ def document_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     Very short and very repetitive documents fail at once; the rest meets the
     cascade of quality rules.
     """
-    measured = quality_rules.measure(_table(spark, folder, "documents").select("doc_id", "text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = quality_rules.judge(measured)
+    judged = quality_rules.judge(_table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"),
                          (~failed & F.col("rejected_by").isNull()).alias("kept"))
 

@@ -117,7 +117,7 @@ def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
 
 def judge(documents: DataFrame, rules: list[Rule] | None = None,
           sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Add ``rejected_by``: the first rule that rejects the document, null if none does.
+    """Add the MEASURES and ``rejected_by``: the first rule that rejects the document, or null.
 
     The rules form a cascade: a document meets them one after another and stops
     at the first that rejects it.  Their order comes from a sample of about
@@ -128,10 +128,10 @@ def judge(documents: DataFrame, rules: list[Rule] | None = None,
     rules = standard_rules() if rules is None else rules
     share = min(1.0, sample_rows / max(1, documents.count()))
     scratch = Scratch(documents.sparkSession, "rules")
-    sample = scratch.write(documents.sample(share, seed=1), "sample")
+    sample = scratch.write(measure(documents.sample(share, seed=1)), "sample")
     ordered = order_rules(sample, rules)
     scratch.drop("sample")
     verdict = F.lit(None).cast("string")
     for rule in reversed(ordered):
         verdict = F.when(rule.rejects, F.lit(rule.name)).otherwise(verdict)
-    return documents.withColumn("rejected_by", verdict)
+    return measure(documents).withColumn("rejected_by", verdict)
