@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from storepulse.llm.columns import broadcast_if_small, column_function, free_name
 from storepulse.scratch import Scratch
 
-#: Lines of fewer words only match if all their words are equal.
-LEAST_WORDS = 10
+#: Lines of fewer words only match if all their words are equal: one word makes
+#: too much of their meaning, and unrelated ones are often a word apart by chance.
+LEAST_WORDS = 5
 
 #: Narrow tables of up to this many documents are broadcast instead of moving the texts.
 FEW_DOCUMENTS = 300_000
