@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text or list elements that a function gets at once, unless one text alone is longer.
@@ -55,6 +55,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def text_digest() -> Column:
+    """A short value that stands for a row's text; a null text has its own."""
+    return F.coalesce(F.sha2("text", 256), F.lit(""))
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Mark a narrow table for broadcasting if it has few rows, else leave the join to Spark."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.columns import column_function, free_name
+from storepulse.llm.columns import column_function, free_name, text_digest
 
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
@@ -104,7 +104,7 @@ class WindowIndex:
         return {"n_words": len(words), "spans": merge_spans(spans), "items": sorted(names)}
 
 
-def _with_hits(documents: DataFrame, benchmark: DataFrame, key: str, window_words: int,
+def _with_hits(documents: DataFrame, benchmark: DataFrame, window_words: int,
                block_bytes: int) -> tuple[DataFrame, str]:
     """The documents with a struct of their hits, and that column's name."""
     spark = documents.sparkSession
@@ -123,13 +123,16 @@ def _with_hits(documents: DataFrame, benchmark: DataFrame, key: str, window_word
     merge = column_function(
         lambda rows: [merge_spans([(span["start"], span["end"]) for span in spans])
                       for spans in rows], SPANS, SPANS_DDL)
+    digest = free_name(documents, "digest")
+    documents = documents.withColumn(digest, text_digest())
+    # Sets, because rows with the same text have the same hits.
     merged = reduce(DataFrame.unionByName, (
-        documents.select(key, finder("text").alias("hits")).select(key, "hits.*")
-        for finder in finders)).groupBy(key).agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    merged = merged.select(key, F.struct("n_words", merge("spans").alias("spans"), "items").alias(name))
-    return documents.join(merged, key), name
+        documents.select(digest, finder("text").alias("hits")).select(digest, "hits.*")
+        for finder in finders)).groupBy(digest).agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_set("spans")).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    merged = merged.select(digest, F.struct("n_words", merge("spans").alias("spans"), "items").alias(name))
+    return documents.join(merged, digest).drop(digest), name
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
@@ -144,9 +147,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
 
     The benchmark's size is checked first.  Up to ``block_bytes`` of text are
     indexed and broadcast.  A larger benchmark is scanned for block by block,
-    and the results are merged by ``key``, which must then be unique and not null.
+    and the results are merged by text, so ids may be missing or repeated.
     """
-    found, name = _with_hits(documents, benchmark, key, window_words, block_bytes)
+    found, name = _with_hits(documents, benchmark, window_words, block_bytes)
     return found.select(key, f"{name}.*")
 
 
@@ -168,9 +171,9 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "doc
 
     ``remove`` is "documents" to drop every document with a hit, or "spans" to
     keep it and cut the passages out of its text.  The other parameters are
-    those of :func:`find_benchmark_passages`.
+    those of :func:`find_benchmark_passages`; ``key`` doesn't change the result.
     """
-    found, name = _with_hits(documents, benchmark, key, window_words, block_bytes)
+    found, name = _with_hits(documents, benchmark, window_words, block_bytes)
     if remove == "documents":
         return found.filter(F.size(f"{name}.spans") == 0).select(documents.columns)
     if remove != "spans":

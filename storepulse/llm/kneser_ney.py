@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.columns import column_function, free_name, runs
+from storepulse.llm.columns import column_function, free_name, runs, text_digest
 from storepulse.scratch import Scratch
 
 #: Stands before the first character of a text.
@@ -201,14 +201,14 @@ class Scorer:
         return sums.tolist()
 
 
-def with_perplexity(documents: DataFrame, model: DataFrame, order: int, key: str,
+def with_perplexity(documents: DataFrame, model: DataFrame, order: int,
                     shard_rows: int) -> tuple[DataFrame, str]:
     """The documents with their perplexity, and that column's name.
 
     The model's size is checked first.  A model of up to ``shard_rows`` is
     broadcast whole.  A larger one is cut into shards by the character before
-    the predicted one; each shard scores its part of every document, and the
-    parts are summed by ``key``.
+    the predicted one; each shard scores its part of every text, and the parts
+    are summed by text, so ids may be missing or repeated.
     """
     name = free_name(documents, "perplexity")
     shards = 1 + model.count() // shard_rows
@@ -222,9 +222,14 @@ def with_perplexity(documents: DataFrame, model: DataFrame, order: int, key: str
     length = F.length("text")
     if shards == 1:
         return documents.withColumn(name, F.exp(-scorers[0]("text") / F.nullif(length, F.lit(0)))), name
+    digest = free_name(documents, "digest")
+    documents = documents.withColumn(digest, text_digest())
     parts = reduce(DataFrame.unionByName, (
-        documents.select(key, length.alias("length"), scorer("text").alias("part"))
-        for scorer in scorers))
-    summed = parts.groupBy(key).agg(
+        documents.select(digest, length.alias("length"), F.lit(shard).alias("shard"),
+                         scorer("text").alias("part"))
+        for shard, scorer in enumerate(scorers)))
+    # Rows with the same text have the same parts, of which one counts.
+    parts = parts.groupBy(digest, "shard").agg(F.max("length").alias("length"), F.max("part").alias("part"))
+    summed = parts.groupBy(digest).agg(
         F.exp(-F.sum("part") / F.nullif(F.max("length"), F.lit(0))).alias(name))
-    return documents.join(summed, key), name
+    return documents.join(summed, digest).drop(digest), name

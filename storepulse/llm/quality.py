@@ -66,7 +66,7 @@ def _classified(documents: DataFrame, trusted: DataFrame, key: str, order: int,
     texts = documents.join(broadcast_if_small(chosen), key).select(key, "lang", "text").filter("text <> ''")
     texts = texts.withColumn("held_out", _held_out(texts, key))
     model = kneser_ney.train(texts.filter("not held_out").select("text"), scratch, order)
-    score = lambda df: kneser_ney.with_perplexity(df, model, order, key, shard_rows)
+    score = lambda df: kneser_ney.with_perplexity(df, model, order, shard_rows)
     held_out, perplexity = score(texts.filter("held_out"))
     held_out = scratch.write(held_out.select("lang", "text", F.log(perplexity).alias("score"),
                                              F.col(perplexity).alias("perplexity")), "held-out")
