@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, decontaminate, line_dedup, quality, quality_rules, secrets, simhash, wordpiece
+from storepulse.llm import (bpe, decontaminate, line_dedup, quality, quality_rules, secrets, shingle_join,
+                            simhash, wordpiece)
 from storepulse.session import fresh_dir
 
 
@@ -100,3 +101,8 @@ def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     pieces = bpe.read_ranks(bpe.default_rank_file())
     count = wordpiece.piece_counter(spark, pieces, bpe.SPLIT_PATTERN)
     return _table(spark, folder, "documents").select("doc_id", count("text").alias("n_pieces"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document whose four-word shingles agree by at least 85 percent."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
