@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.columns import broadcast_if_small, column_function
@@ -16,8 +16,8 @@ from storepulse.llm.components import connected_components
 from storepulse.llm.simhash import LOWER
 from storepulse.scratch import Scratch
 
-#: Bits of the summary that rules out most pairs before their shingles are compared.
-SUMMARY_BITS = 1024
+#: Least bits of the summary that rules out most pairs before their shingles are compared.
+LEAST_BITS = 1024
 
 #: Each group of partitions has this many, and a signature leaves out one of them.
 PARTITIONS = 3
@@ -52,12 +52,21 @@ def summary(hashes: np.ndarray) -> bytes:
     """Whether an odd number of shingles falls on each of some bits.
 
     A shingle that only one of two sets has changes one bit, so the summaries
-    differ in no more bits than the sets in shingles.
+    differ in no more bits than the sets in shingles.  Large sets have more bits,
+    a power of two that is at least twice their size.
     """
-    odd = np.bincount((hashes % np.uint64(SUMMARY_BITS)).astype(np.int64), minlength=SUMMARY_BITS) % 2
+    bits = max(LEAST_BITS, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def folded(summaries: list[bytes]) -> np.ndarray:
+    """Summaries as rows of equal length: the longer ones as if made with the bits of the shortest."""
+    words = min(map(len, summaries)) // 8
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(own, dtype=np.uint64).reshape(-1, words), axis=0)
+                     for own in summaries])
+
+
 @cache
 def size_bands(most: int, percent: int) -> list[tuple[int, int, int]]:
     """Bands of set sizes, up to ``most``: smallest and largest size, and the shingles that may differ.
@@ -108,11 +117,6 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
-def _allowed(mine: Column, other: Column, percent: int) -> Column:
-    """Number of shingles in which two similar sets of these sizes may differ."""
-    return F.floor((mine + other) * (100 - percent) / (100 + percent))
-
-
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by signature, those whose signature occurs more than once."""
     held = None  # the last row, until the next one is known
@@ -138,8 +142,7 @@ def _near_pairs(sides: list[list[dict]], percent: int) -> list[list[dict]]:
     """Per group, its pairs of members of different components that their summaries don't rule out."""
     found = []
     for members in sides:
-        prints = np.frombuffer(b"".join(row["summary"] for row in members), dtype=np.uint64)
-        prints = prints.reshape(len(members), -1)
+        prints = folded([row["summary"] for row in members])
         sizes = np.array([row["size"] for row in members])
         labels = np.array([row["component"] for row in members])
         blocks = np.array([row["block"] for row in members])
@@ -155,7 +158,8 @@ def _near_pairs(sides: list[list[dict]], percent: int) -> list[list[dict]]:
                 continue
             differing = np.bitwise_count(prints[rest] ^ prints[at]).sum(axis=1, dtype=np.int64)
             near = differing * (100 + percent) <= (sizes[rest] + sizes[at]) * (100 - percent)
-            pairs += [{"node": nodes[other], "other": nodes[at]} for other in rest[near]]
+            pairs += [{"node": nodes[other], "other": nodes[at], "apart": apart}
+                      for other, apart in zip(rest[near], differing[near])]
         found.append(pairs)
     return found
 
@@ -192,25 +196,27 @@ class _Join:
         self.scratch.drop("shared")
         return buckets
 
-    def links(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """The pairs of nodes that are similar, by their summaries and then by their shingles."""
+    def likely(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs of nodes that their summaries don't rule out."""
         one = sets.select("node", F.col("size").alias("mine"), F.col("summary").alias("_mine"))
         two = sets.select(F.col("node").alias("other"), F.col("size").alias("others"), F.col("summary").alias("_others"))
-        percent = self.percent
-        count = column_function(
-            lambda rows: [(int.from_bytes(row["a"]) ^ int.from_bytes(row["b"])).bit_count() for row in rows],
+        differing = column_function(
+            lambda rows: [np.bitwise_count(np.bitwise_xor(*folded([row["a"], row["b"]]))).sum() for row in rows],
             pa.int64(), "long")
-        likely = self.scratch.write(
-            pairs.join(one, "node").join(two, "other")
-            .filter(count(F.struct(F.col("_mine").alias("a"), F.col("_others").alias("b")))
-                    <= _allowed(F.col("mine"), F.col("others"), percent))
-            .select("node", "other"), f"{name}-likely")
-        mine = self.shingles_of(likely, "mine")
-        others = self.shingles_of(likely.select(F.col("other").alias("node")).distinct(), "others")
+        allowed = F.floor((F.col("mine") + F.col("others")) * (100 - self.percent) / (100 + self.percent))
+        return (pairs.join(one, "node").join(two, "other")
+                .filter(differing(F.struct(F.col("_mine").alias("a"), F.col("_others").alias("b"))) <= allowed)
+                .select("node", "other"))
+
+    def similar(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs of nodes whose shingles are similar."""
+        pairs = self.scratch.write(pairs, f"{name}-pairs")
+        mine = self.shingles_of(pairs, "mine")
+        others = self.shingles_of(pairs.select(F.col("other").alias("node")).distinct(), "others")
         both = mine.join(others.withColumnRenamed("node", "other"), "other")
         common = F.size(F.array_intersect("mine", "others"))
         union = F.size("mine") + F.size("others") - common
-        return self.scratch.write(both.filter(100 * common >= percent * union).select("node", "other"), name)
+        return self.scratch.write(both.filter(100 * common >= self.percent * union).select("node", "other"), name)
 
     def first_pairs(self, buckets: DataFrame) -> DataFrame:
         """Each node with the one, of the smallest in its buckets, that it shares most buckets with."""
@@ -240,14 +246,28 @@ class _Join:
                    .join(sets.select("node", "size", "summary"), "node")
                    .select("signature", F.explode(meetings).alias("meeting"), F.struct(
                        "node", "component", "block", "size", "summary").alias("member")))
-        pair = pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64())]))
+        pair = pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64()), ("apart", pa.int64())]))
         percent = self.percent
-        near = column_function(lambda groups: _near_pairs(groups, percent), pair, "array<struct<node:long,other:long>>")
+        near = column_function(lambda groups: _near_pairs(groups, percent), pair,
+                               "array<struct<node:long,other:long,apart:long>>")
         return (members.groupBy("signature", "meeting").agg(F.collect_list("member").alias("members"))
                 .filter(F.size("members") > 1)
                 .select(F.explode(near("members")).alias("pair"))
-                .select(F.greatest("pair.node", "pair.other").alias("node"),
-                        F.least("pair.node", "pair.other").alias("other")).distinct())
+                .groupBy(F.greatest("pair.node", "pair.other").alias("node"),
+                         F.least("pair.node", "pair.other").alias("other"))
+                .agg(F.min("pair.apart").alias("apart")))
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    return connected_components(links, Scratch(links.sparkSession, "shingle-links"))
+
+
+def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose two nodes lie in different components."""
+    mine = components.select("node", F.col("component").alias("mine"))
+    others = components.select(F.col("node").alias("other"), F.col("component").alias("others"))
+    return (pairs.join(mine, "node", "left").join(others, "other", "left")
+            .filter(F.coalesce("mine", "node") != F.coalesce("others", "other")).select(pairs.columns))
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -259,9 +279,10 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     component_id (the smallest id that can be reached over links, its own included).
 
     PartEnum signatures find the pairs: see :func:`signatures`.  Equal sets count
-    once.  Each node is first compared with one likely partner; then all pairs
-    that share a bucket and aren't connected yet are, so no link is missed and
-    no large group of copies is compared pair by pair.
+    once.  Each document is first compared with one partner that it shares many
+    signatures with, then with the closest that it isn't connected to, and last
+    with all that share a signature and still aren't connected.  So no link is
+    missed, and no large group of copies is compared pair by pair.
 
     A null text, or one without words, has no shingles and links with nothing.
     Rows without an id are left out.  Rows that repeat an id are one document:
@@ -290,11 +311,16 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                .filter("owner <> other").select(F.col("owner").alias("node"), "other"))
 
     buckets = join.buckets(sets.select("node").distinct())
-    links = scratch.write(join.links(join.first_pairs(buckets), sets, "first").unionByName(same_id), "links")
-    components = connected_components(links, scratch)
-    more = join.links(join.remaining_pairs(buckets, sets, components), sets, "more")
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more), Scratch(texts.sparkSession, "shingle-links"))
+    first = join.similar(join.likely(join.first_pairs(buckets), sets), "first")
+    links = scratch.write(first.unionByName(same_id), "links")
+    components = _connect(links)
+    pairs = scratch.write(join.remaining_pairs(buckets, sets, components), "pairs")
+    closest = pairs.groupBy("node").agg(F.min_by("other", F.struct("apart", "other")).alias("other"))
+    links = links.unionByName(join.similar(closest, "closest"))
+    components = _connect(links)
+    rest = _unconnected(pairs.select("node", "other"), components)
+    links = links.unionByName(join.similar(rest.join(closest, ["node", "other"], "left_anti"), "rest"))
+    components = _connect(links)
     return owners.join(components.withColumnRenamed("node", "owner"), "owner", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         F.coalesce("component", "owner").alias("component_id"))
