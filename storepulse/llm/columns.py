@@ -6,12 +6,17 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text or list elements that a function gets at once, unless one text alone is longer.
 MOST_BYTES = 4 << 20
 
+#: Bytes of a batch between Spark and its Python workers.  Both hold several
+#: copies of a batch, and Spark's own limit is eight times as high.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def runs(column: pa.Array, most_bytes: int = MOST_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts or lists into runs of limited size, so that long ones don't add up.
@@ -34,8 +39,13 @@ def runs(column: pa.Array, most_bytes: int = MOST_BYTES) -> Iterator[pa.Array]:
 def column_function(work: Callable[[list], list], arrow_type: pa.DataType, spark_type: str):
     """A Spark column function that applies ``work`` to lists of values.
 
-    ``work`` returns one value for each it gets, in the same order.
+    ``work`` returns one value for each it gets, in the same order.  The
+    session's batches are limited to BATCH_BYTES unless it sets its own limit.
     """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = [pa.array(work(part.to_pylist()), arrow_type) for part in runs(column)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.columns import broadcast_if_small, column_function, free_name
@@ -22,6 +22,11 @@ FEW_DOCUMENTS = 300_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
+def _version() -> Column:
+    """Tells rows apart that share an id but not their text."""
+    return F.xxhash64("text")
+
+
 def _digest(words: list[str], tag: str) -> int:
     value = xxhash.xxh3_64_intdigest(f"{tag} {' '.join(words)}")
     return value - (1 << 64) if value >> 63 else value
@@ -76,7 +81,7 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame, key: str, scratch:
     shared = scratch.write(pieces.groupBy("piece").count().filter("count > 1").select("piece"), "shared")
     wanted = scratch.write(
         pieces.join(shared, "piece").select("place.*").distinct()
-        .groupBy("id").agg(F.collect_list("no").alias("numbers")), "wanted")
+        .groupBy("id", "version").agg(F.collect_list("no").alias("numbers")), "wanted")
 
     def pick(rows: list[dict]) -> list[list[dict]]:
         split = [(row["text"].split("\n"), row["numbers"]) for row in rows]
@@ -86,10 +91,10 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame, key: str, scratch:
     numbered = pa.list_(pa.struct([("no", pa.int32()), ("line", pa.string())]))
     pick = column_function(pick, numbered, "array<struct<no:int,line:string>>")
     near = scratch.write(
-        documents.select(F.col(key).alias("id"), "text").filter("text is not null")
-        .join(broadcast_if_small(wanted, FEW_DOCUMENTS), "id")
-        .select("id", F.explode(pick(F.struct("text", "numbers"))).alias("at"))
-        .select(F.struct("id", "at.no").alias("place"), "at.line"), "near")
+        documents.select(F.col(key).alias("id"), _version().alias("version"), "text").filter("text is not null")
+        .join(broadcast_if_small(wanted, FEW_DOCUMENTS), ["id", "version"])
+        .select("id", "version", F.explode(pick(F.struct("text", "numbers"))).alias("at"))
+        .select(F.struct("id", "version", "at.no").alias("place"), "at.line"), "near")
 
     spread = column_function(lambda lines: [variants(line) for line in lines],
                              pa.list_(pa.int64()), "array<long>")
@@ -114,7 +119,7 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame, key: str, scratch:
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """For every document with repeated lines: its id and the numbers of those lines, from 0.
+    """For every document with repeated lines: its id and version, and the numbers of those lines, from 0.
 
     A line repeats another if their words are equal, or if both have at least
     LEAST_WORDS words and one word changed, added or removed makes them equal.
@@ -126,7 +131,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     and the edit distance is verified against the earliest line that each meets.
 
     Lines without words never repeat.  Documents without an id or text are left
-    out, and rows that repeat an id are one document.
+    out.  The version is a hash of the text, which tells rows with the same id
+    apart; rows with the same id and text are one document.
     """
     scratch = Scratch(documents.sparkSession, "lines")
     keyed = pa.list_(pa.struct([("no", pa.int32()), ("line", pa.binary()),
@@ -135,15 +141,15 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                            "array<struct<no:int,line:binary,pieces:array<long>>>")
     lines = scratch.write(
         documents.filter(F.col(key).isNotNull())
-        .select(F.col(key).alias("id"), F.explode(scan("text")).alias("at"))
-        .select(F.struct("id", "at.no").alias("place"), "at.line", "at.pieces"), "lines")
+        .select(F.col(key).alias("id"), _version().alias("version"), F.explode(scan("text")).alias("at"))
+        .select(F.struct("id", "version", "at.no").alias("place"), "at.line", "at.pieces"), "lines")
     distinct = scratch.write(lines.groupBy("line").agg(
         F.min("place").alias("place"), F.first("pieces").alias("pieces")), "distinct")
     near = _near_repeats(documents, distinct, key, scratch).withColumn("near", F.lit(True))
     first = distinct.join(near, "place", "left").select("line", F.col("place").alias("first"), "near")
     removed = (lines.select("line", "place").join(first, "line")
                .filter("near or place <> first").select("place.*").distinct()
-               .groupBy("id").agg(F.collect_list("no").alias("numbers")))
+               .groupBy("id", "version").agg(F.collect_list("no").alias("numbers")))
     removed = scratch.write(removed, "removed").withColumnRenamed("id", key)
     scratch.drop("lines", "distinct", "shared", "wanted", "near", "groups", "changed", "whole")
     return removed
@@ -155,8 +161,8 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFra
     All documents and columns stay; a text of which every line is repeated
     becomes empty.
     """
-    repeated = repeated_lines(documents, key)
-    numbers = free_name(documents, "numbers")
+    numbers, version = free_name(documents, "numbers"), free_name(documents, "version")
+    repeated = repeated_lines(documents, key).withColumnsRenamed({"numbers": numbers, "version": version})
 
     def cut(rows: list[dict]) -> list[str | None]:
         texts = []
@@ -169,8 +175,7 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id") -> DataFra
         return texts
 
     cut = column_function(cut, pa.string(), "string")
-    return (documents
-            .join(broadcast_if_small(repeated.withColumnRenamed("numbers", numbers), FEW_DOCUMENTS),
-                  key, "left")
+    return (documents.withColumn(version, _version())
+            .join(broadcast_if_small(repeated, FEW_DOCUMENTS), [key, version], "left")
             .withColumn("text", cut(F.struct("text", F.col(numbers).alias("numbers"))))
             .select(documents.columns))

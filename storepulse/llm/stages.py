@@ -32,10 +32,12 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
     """Keep the document with the smallest id of each near-duplicate group.
 
     Fingerprints of three-word shingles link at three or fewer differing bits.
-    Documents without an id can't be grouped and stay.
+    Documents without an id can't be grouped and stay.  Rows that share an id
+    but not their group stay too: an id can't tell which of them is the copy.
     """
     groups = simhash.near_duplicates(documents, shingle_words=3, radius=3)
-    repeats = groups.filter("doc_id <> component_id").select("doc_id").distinct()
+    repeats = (groups.groupBy("doc_id").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+               .filter("low = high and low <> doc_id").select("doc_id"))
     return documents.join(broadcast_if_small(repeats), "doc_id", "left_anti").select(documents.columns)
 
 
