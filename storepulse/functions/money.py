@@ -29,6 +29,8 @@ WHOLE = DecimalType(38, 0)
 # same cent as the exact one.
 FAST_LIMIT_CENTS = 1e9
 FAST_MARGIN = 1e-6
+# Revenue from here on doesn't fit a 64-bit number of cents.
+TOO_LARGE = 9e16
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +53,9 @@ def line_revenue(unit_price: Column | str = "unit_price",
                  quantity: Column | str = "quantity") -> Column:
     """unit_price x quantity, exact, rounded to cents half away from zero.
 
-    NULL when either factor is NULL; zero and negative results are kept.  The
+    NULL when either factor is NULL, or when the result is no number, infinite
+    or beyond TOO_LARGE, so that one broken price can't stop or spoil a total;
+    zero and negative results are kept.  The
     double product is used when it is more than ``FAST_MARGIN`` of a cent away
     from a half cent (it then rounds to the same cent as the exact product);
     otherwise the decimal product decides.  Both give the same double.
@@ -59,7 +63,8 @@ def line_revenue(unit_price: Column | str = "unit_price",
     x = _col(unit_price) * _col(quantity).cast("double") * 100.0
     frac = x - F.floor(x)
     safe = (F.abs(x) < FAST_LIMIT_CENTS) & (F.abs(frac - 0.5) > FAST_MARGIN)
-    return F.when(safe, F.rint(x) / 100.0).otherwise(exact_line_revenue(unit_price, quantity))
+    exact = exact_line_revenue(unit_price, quantity)
+    return F.when(safe, F.rint(x) / 100.0).when(F.abs(x) < TOO_LARGE * 100, exact)
 
 
 def cents(amount: Column | str) -> Column:

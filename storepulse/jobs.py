@@ -132,11 +132,6 @@ def avg_unit_revenue(spark, folder):
     return summaries.avg_unit_revenue(enriched(spark, folder))
 
 
-def region_category_pivot(spark, folder):
-    """Revenue per region (rows) and category (columns)."""
-    return summaries.region_category_pivot(enriched(spark, folder))
-
-
 def customer_spending(spark, folder):
     return summaries.customer_spending(enriched(spark, folder))
 

@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import (anomalies, approx, enrich, features, quality,
-                                  rfm, scoring, summaries, timeseries, windows)
+from storepulse.operators import (anomalies, approx, customers, enrich, features, quality, rfm,
+                                  scoring, standardize, summaries, timeseries, windows)
 from storepulse.session import fresh_dir, materialize
 from storepulse.sources import feature_store
 from storepulse.sources.tables import read_purchases, table_path
@@ -40,6 +40,10 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
         feature_store.write_partitioned(feat, store)
         return feature_store.verify_round_trip(feat, feature_store.read_partitioned(spark, store))
 
+    def spelled_alike() -> DataFrame:
+        return standardize.standardize(tx.select("customer", "category", "event_time"),
+                                       {"customer": " ", "category": " "})
+
     def avg_unit() -> DataFrame:
         return summaries.avg_unit_revenue(tx)
 
@@ -107,6 +111,9 @@ def analyses(purchases: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("approx_revenue_quantiles", lambda: approx.approx_revenue_quantiles(tx)),
         ("approx_rfm_scores", lambda: approx.approx_rfm_scores(
             materialize(rfm.rfm_values(tx), "rfm-values"))),
+        ("standardize_sales_text", lambda: standardize.standardize(purchases)),
+        ("customer_retention", lambda: customers.customer_retention(spelled_alike())),
+        ("category_cross_sell", lambda: customers.category_cross_sell(spelled_alike())),
         ("feature_store_round_trip", round_trip),
         ("read_feature_store", lambda: feature_store.read_partitioned(spark, store)),
     ]

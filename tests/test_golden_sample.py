@@ -141,6 +141,17 @@ def test_a_huge_price_keeps_every_row(spark):
     assert _by(summaries.revenue_by_region(tx), "region", "total_revenue")["Harbor"] == 1e15 + 140
 
 
+@pytest.mark.parametrize("price", [float("nan"), float("inf"), 1e17, 1e300])
+def test_a_broken_price_is_missing_revenue(spark, price):
+    row = (9, "S9", "Mia", "Harbor", "Toys", price, 1, "2025-03-03 09:00:00", "cash")
+    tx = enrich.enrich_transactions(spark.createDataFrame(SALES + [row], PURCHASES_SCHEMA))
+    assert tx.where("id = 9").first().revenue is None
+    assert _by(summaries.revenue_by_region(tx), "region", "total_revenue")["Harbor"] == 140
+    assert summaries.customer_value_class(summaries.customer_spending(tx)).count() == 4
+    assert windows.running_total(tx).count() == 10 and anomalies.detect_anomalies(tx).count() == 10
+    assert windows.revenue_quartiles(tx).where("id = 9").first().revenue_quartile == 1
+
+
 def test_empty_and_missing_regions_survive_the_store(spark, tmp_path):
     from storepulse.sources import feature_store
     rows = [(n, f"S{n}", "Mia", region, "Toys", 1.0, 1, "2025-03-03 09:00:00", "cash")
