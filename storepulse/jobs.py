@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import (anomalies, approx, customers, enrich, features, quality, rfm,
-                                  scoring, standardize, summaries, timeseries, windows)
+                                  returning, scoring, standardize, summaries, timeseries, windows)
 from storepulse.session import fresh_dir, materialize
 from storepulse.sources import feature_store, till_drops
 from storepulse.streaming import feed
@@ -365,6 +365,21 @@ def category_cross_sell(spark, folder):
     return customers.category_cross_sell(standardize.standardize(rows, {"customer": " ", "category": " "}))
 
 
+def customer_basket_drift(spark, folder):
+    """How every customer's mix of categories changes from one quarter to the next."""
+    rows = standardize.standardize(purchases(spark, folder), {"customer": " ", "category": " "})
+    return customers.customer_basket_drift(enrich.with_event_time(quality.dedupe_purchases(rows)))
+
+
+def predict_returning_customers(spark, folder):
+    """Every customer's chance to buy again within 90 days; the check on the latest 90 is written as a table."""
+    rows = standardize.standardize(purchases(spark, folder).select("customer", "timestamp"), {"customer": " "})
+    tx = materialize(enrich.with_event_time(rows).select("customer", "event_time"), "customer-purchases")
+    scored = materialize(returning.returning_customers(tx), "returning-customers")
+    returning.prediction_quality(scored).write.parquet(fresh_dir(spark, "returning_quality"))
+    return scored.select("customer", "returned", "return_score")
+
+
 def sales_ledger(spark, folder):
     """One table of all sales, from the feed, the messages and the till files, each transaction once."""
     feed_rows = quality.dedupe_purchases(purchases(spark, folder))
