@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,44 +39,63 @@ RULES = (
 
 FINDING = "struct<rule:string,start:int,end:int>"
 LEDGER = {"blob": "binary", "scanned": "array<string>", "findings": f"array<{FINDING}>"}
+PIECES = "array<struct<rule:string,gap:int,match:int,checked:int>>"
 
+#: Tasks among which the versions of one content are dealt out when they get its findings.
+PATH_SHARES = 16
 
-def _findings(text: Column, rule: Rule) -> Column:
-    """Spans of one rule's matches, in code points, the end exclusive.
 
-    The text between matches and the matches themselves alternate, so summing
-    up their lengths gives every position.
-    """
-    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"),
-                         checked.alias("checked"))
-    none = F.array().cast(f"array<{FINDING}>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        hit = F.struct(F.lit(rule.name).alias("rule"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(
-            F.length(part["checked"]) >= rule.least, F.concat(state["found"], F.array(hit))
-        ).otherwise(state["found"]).alias("found"))
-
-    found = F.aggregate(steps, begin, step, lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+def _pieces(text: Column, rule: Rule) -> Column:
+    """Lengths, in code points, of a rule's matches, of what lies before each and of their checked group."""
+    lengths = F.arrays_zip(
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length).alias("match"),
+        F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length).alias("checked"))
+    return F.transform(lengths, lambda piece: F.struct(
+        F.lit(rule.name).alias("rule"), piece["gap"].alias("gap"), piece["match"].alias("match"),
+        piece["checked"].alias("checked"))).cast(PIECES)
 
 
 def _scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Ledger rows for the contents and rules that the ledger doesn't pair yet."""
+    """Ledger rows for the contents and rules that the ledger doesn't pair yet.
+
+    The text between matches and the matches themselves alternate, so a running
+    sum of their lengths gives every position in one pass.
+    """
     names = F.array(*[F.lit(rule.name) for rule in rules])
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("scanned")).alias("seen"))
     unseen = (versions.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left")
               .select("blob", "path", F.array_except(names, F.coalesce("seen", F.array())).alias("rules"))
               .filter(F.size("rules") > 0))
     texts = versions.join(unseen, ["path", "blob"])
-    findings = [F.when(F.array_contains("rules", rule.name), _findings(F.col("text"), rule))
-                .otherwise(F.array().cast(f"array<{FINDING}>")) for rule in rules]
-    return texts.select("blob", F.col("rules").alias("scanned"), F.concat(*findings).alias("findings"))
+    pieces = F.concat(*[
+        F.when(F.array_contains("rules", rule.name) & F.col("text").rlike(rule.pattern), _pieces(F.col("text"), rule))
+        .otherwise(F.array().cast(PIECES)) for rule in rules])
+    # A row that was delivered repeatedly is told apart by its number, so that its copies don't add up.
+    rows = (texts.select("blob", "rules", F.monotonically_increasing_id().alias("row"), pieces.alias("pieces"))
+            .select("blob", "rules", "row", F.posexplode_outer("pieces").alias("at", "piece"))
+            .select("blob", "rules", "row", "at", "piece.*").repartition("blob"))
+    so_far = Window.partitionBy("blob", "row", "rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.coalesce("match", F.lit(0))).over(so_far).cast("int")
+    least = F.element_at(F.create_map(*[F.lit(part) for rule in rules for part in (rule.name, rule.least)]),
+                         F.col("rule"))
+    hit = F.struct("rule", (F.col("end") - F.col("match")).alias("start"), "end")
+    return rows.withColumn("end", end).groupBy("blob", "row").agg(
+        F.first("rules").alias("scanned"),
+        F.collect_list(F.when(F.col("checked") >= least, hit)).cast(LEDGER["findings"]).alias("findings")
+    ).drop("row")
+
+
+def _spans_of(rule: Rule) -> Column:
+    """A rule's findings in one content, from any of its ledger rows that has applied the rule."""
+    own = F.filter("findings", lambda finding: finding["rule"] == rule.name)
+    return F.first(F.when(F.array_contains("scanned", rule.name), own), ignorenulls=True)
+
+
+def _in_order(findings: str, order: int) -> Column:
+    """Findings of one rule in the form by which those of all rules are sorted."""
+    return F.transform(F.coalesce(findings, F.array().cast(LEDGER["findings"])), lambda finding: F.struct(
+        finding["start"].alias("start"), F.lit(order).alias("order"), finding["end"].alias("end")))
 
 
 def scan_versions(versions: DataFrame, ledger_folder: str, path: str = "doc_id", text: str = "text",
@@ -105,21 +124,19 @@ def scan_versions(versions: DataFrame, ledger_folder: str, path: str = "doc_id",
     ledger = spark.read.schema(empty.schema).parquet(ledger_folder)
     _scan_unseen(current, ledger, rules).write.mode("append").parquet(ledger_folder)
 
-    names = F.array(*[F.lit(rule.name) for rule in rules])
-    ledger = spark.read.schema(empty.schema).parquet(ledger_folder)
-    valid = F.filter("findings", lambda finding: F.array_contains(names, finding["rule"]))
-    ordered = F.array_sort(F.transform(
-        F.array_distinct(F.flatten(F.collect_list("findings"))),
-        lambda finding: F.struct(finding["start"].alias("start"),
-                                 F.array_position(names, finding["rule"]).alias("order"),
-                                 finding["end"].alias("end"))))
+    ledger = spark.read.schema(empty.schema).parquet(ledger_folder).filter(F.size("findings") > 0)
+    found = ledger.groupBy("blob").agg(*[_spans_of(rule).alias(f"rule{order}") for order, rule in enumerate(rules)])
+    spans = [_in_order(f"rule{order}", order + 1) for order in range(len(rules))]
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
-    secrets = F.transform(ordered, lambda finding: F.struct(
-        F.element_at(kinds, finding["order"].cast("int")).alias("kind"),
+    secrets = F.transform(F.array_sort(F.concat(*spans)), lambda finding: F.struct(
+        F.element_at(kinds, finding["order"]).alias("kind"),
         finding["start"].alias("start"), finding["end"].alias("end")))
-    found = (ledger.withColumn("findings", valid).filter(F.size("findings") > 0)
-             .groupBy("blob").agg(secrets.alias("secrets")))
+    # The paths of a very common content are dealt out, and its findings go to every share.
+    shares = F.explode(F.sequence(F.lit(0), F.lit(PATH_SHARES - 1)))
+    found = found.select("blob", secrets.alias("secrets")).withColumn("share", shares)
+    dealt = current.select("path", "blob").withColumn(
+        "share", F.pmod(F.xxhash64("path"), F.lit(PATH_SHARES)).cast("int"))
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return current.select("path", "blob").join(found, "blob", "left").select(
+    return dealt.join(found, ["blob", "share"], "left").select(
         F.col("path").alias(path), F.lower(F.hex("blob")).alias("blob"),
         F.coalesce("secrets", nothing).alias("secrets"))
