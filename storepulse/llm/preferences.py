@@ -27,7 +27,8 @@ def format_preferences(turns: DataFrame, key: str = "pair_id") -> DataFrame:
     rendered turns, and ``trained`` marks those by the assistant; the loss of
     the others is masked.
 
-    A missing role counts as user and a missing text as empty.  Of sides that
+    Turns of one side with the same number follow each other by role, then text,
+    and repeated rows count once.  A missing role counts as user and a missing text as empty.  Of sides that
     are equal, or where one continues the other, a completion has no turns.
     Rows without a key are left out.
     """
