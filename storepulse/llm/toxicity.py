@@ -104,14 +104,14 @@ def train(documents: DataFrame, grades: DataFrame, key: str = "doc_id",
 
     ``grades`` has the key and a whole-number grade from 0 up.  Rows without
     either are left out.  Where documents or grades share a key, each pair of them
-    counts, up to ``sample_rows`` pairs in all.  Without graded documents, every severity is 0.
+    counts, so repeated keys enlarge the sample.  Without graded documents, every severity is 0.
     """
     sample = (grades.select(key, F.col("grade").cast("int").alias("grade")).dropna()
               .orderBy(F.xxhash64(key), "grade").limit(sample_rows))
     split = column_function(lambda texts: [distinct_words(text) for text in texts],
                             pa.list_(pa.string()), "array<string>")
     rows = (documents.select(key, "text").join(F.broadcast(sample), key)
-            .limit(sample_rows).select(split("text").alias("words"), "grade").toArrow().combine_chunks())
+            .select(split("text").alias("words"), "grade").toArrow().combine_chunks())
     if not len(rows):
         return SeverityModel({}, ())
     return fit(rows["words"].combine_chunks(), rows["grade"].to_numpy())
