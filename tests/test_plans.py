@@ -5,6 +5,7 @@ import os
 import pytest
 
 from storepulse import jobs
+from storepulse.operators import quality
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,12 @@ def test_no_python_udfs_and_no_single_partition_window(spark, folder, name):
         # A window without partition keys may only run over the per-bucket
         # table (one row per bucket), never over sale or customer rows.
         assert partitioned or "_b_v" in line or "_last" in line, line
+
+
+def test_sales_are_dealt_out_before_the_latest_of_each_transaction_is_found(spark):
+    rows = spark.createDataFrame([(n, f"T{n % 7}") for n in range(20)], "id long, transaction_id string")
+    rows = rows.selectExpr("id", "transaction_id", "'c' customer", "'r' region", "'g' category", "1.0D unit_price",
+                           "1 quantity", "'t' timestamp", "'cash' payment_method")
+    latest = quality.dedupe_purchases(rows)
+    assert "Aggregate" not in plan_of(latest).split("Exchange", 1)[1]
+    assert {row.transaction_id: row.id for row in latest.collect()} == {f"T{n % 7}": n for n in range(13, 20)}
