@@ -5,7 +5,7 @@ import os
 import pytest
 
 from storepulse import jobs
-from storepulse.operators import quality
+from storepulse.operators import anomalies, quality
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,11 @@ def test_sales_are_dealt_out_before_the_latest_of_each_transaction_is_found(spar
     latest = quality.dedupe_purchases(rows)
     assert "Aggregate" not in plan_of(latest).split("Exchange", 1)[1]
     assert {row.transaction_id: row.id for row in latest.collect()} == {f"T{n % 7}": n for n in range(13, 20)}
+
+
+def test_group_moments_are_joined_without_moving_the_sales(spark):
+    # Spark takes a table whose size it doesn't know for a large one.
+    rows = spark.sparkContext.parallelize([("a", 1.0), ("a", 3.0), (None, 5.0)]).toDF("category string, revenue double")
+    scored = anomalies.group_zscores(rows)
+    assert "BroadcastHashJoin" in plan_of(scored) and "SortMergeJoin" not in plan_of(scored)
+    assert {(row.category, row._gmean) for row in scored.collect()} == {("a", 2.0), (None, 5.0)}
