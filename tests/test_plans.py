@@ -69,3 +69,8 @@ def test_group_moments_are_joined_without_moving_the_sales(spark):
     scored = anomalies.group_zscores(rows)
     assert "BroadcastHashJoin" in plan_of(scored) and "SortMergeJoin" not in plan_of(scored)
     assert {(row.category, row._gmean) for row in scored.collect()} == {("a", 2.0), (None, 5.0)}
+
+
+def test_month_end_segments_leave_the_customer_rows_where_they_are(spark, folder):
+    plan = plan_of(jobs.segments_by_month_end(spark, folder))
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
