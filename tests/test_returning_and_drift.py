@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from storepulse import jobs
-from storepulse.operators import customers, returning
+from storepulse.operators import customers, returning, standardize
 
 
 def test_drift_between_quarters(spark):
@@ -24,6 +24,26 @@ def test_drift_between_quarters(spark):
         ("Noor", "2026-Q1"): (1, 0.0, None, None), ("Noor", "2026-Q2"): (1, 1.0, "Toys", "Art")}
 
 
+def test_drift_of_texts_with_several_spellings(spark):
+    # Made up.
+    sales = [("Mia", "2025-01-05", "Toys")] * 2 + [("mia ", "2025-01-06", "Art"), ("MIA", "2025-04-01", "toys"),
+                                                   ("Mia", "2025-04-02", "Toys "), ("Guest", "2025-04-02", "Toys")]
+    table = spark.createDataFrame(sales, "customer string, day string, category string").withColumn(
+        "event_time", F.to_timestamp("day"))
+    spellings = {column: standardize.spellings(table, column) for column in ("customer", "category")}
+    got = {(row.customer, row.quarter): tuple(row)[2:] for row in customers.customer_basket_drift(table, spellings).collect()}
+    assert got == {("Mia", "2025-Q1"): (3, None, None, None), ("Mia", "2025-Q2"): (2, 1 / 3, "Toys", "Art"),
+                   ("Guest", "2025-Q2"): (1, None, None, None)}
+
+
+def test_drift_joins_no_single_sales_with_spellings(spark, data_dir):
+    """All sales of a customer would meet in one task; once counted, they are few rows."""
+    drift = jobs.customer_basket_drift(spark, os.path.join(data_dir, "sf0.001"))
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    dealt_by_transaction = plan.split("REPARTITION_BY_COL")[1].split("Scan")[0]
+    assert "Join" not in dealt_by_transaction
+
+
 def test_later_sales_never_reach_a_score(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     tx = jobs.enriched(spark, folder).select("customer", "event_time")
