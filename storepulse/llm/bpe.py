@@ -29,12 +29,16 @@ from storepulse.llm.columns import column_function
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
-#: Encoded words that one Python worker remembers (some 60 MB at most).
-REMEMBERED_WORDS = 300_000
+#: Encoded words that one Python worker remembers (some 30 MB at most).
+REMEMBERED_WORDS = 100_000
 
 #: Longer words are encoded but not remembered.
 REMEMBERED_LENGTH = 64
 
+#: Bytes of text that are encoded at once, unless one text alone is longer.  The
+#: layout of new words takes some ninety times their size.
+RUN_BYTES = 2 << 20
+
 #: A space between two other characters always starts a new match of the split
 #: pattern, so texts can be cut into words there before the pattern is applied.
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -66,12 +70,12 @@ class Codec:
     def _prepare(self) -> None:
         self._split = regex.compile(self.split_pattern).findall
         self._wall = max(self.ranks.values()) + 1  # stands between words and never merges
-        self._single = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self._single = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = sorted((self._pair(self.ranks[token[:cut]], self.ranks[token[cut:]]), rank)
                        for token, rank in self.ranks.items() for cut in range(1, len(token))
                        if token[:cut] in self.ranks and token[cut:] in self.ranks)
         self._pairs = np.array([pair for pair, _ in pairs] + [np.iinfo(np.int64).max])
-        self._merges = np.array([rank for _, rank in pairs] + [-1])
+        self._merges = np.array([rank for _, rank in pairs] + [-1], dtype=np.int32)
         self._known: dict[str, bytes] = {}
 
     def __getstate__(self) -> tuple:
@@ -86,9 +90,9 @@ class Codec:
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each two neighbours, -1 where there is none."""
-        pair = self._pair(left, right)
+        pair = self._pair(left.astype(np.int64), right)
         at = np.searchsorted(self._pairs, pair)
-        return np.where(self._pairs[at] == pair, self._merges[at], -1)
+        return np.where(self._pairs[at] == pair, self._merges[at], np.int32(-1))
 
     def replay(self, parts: list[str]) -> tuple[bytes, np.ndarray]:
         """Replay the merges over all matches of the split pattern at once.
@@ -102,19 +106,26 @@ class Codec:
         walls = characters[np.concatenate([[0], np.cumsum(lengths + 1)])]
         symbols = self._single[text]
         symbols[walls] = self._wall
-        following = np.minimum(np.arange(1, len(text) + 1), len(text) - 1)
-        previous = np.maximum(np.arange(-1, len(text) - 1), 0)
-        pending = np.append(self._merge_of(symbols[:-1], symbols[1:]), -1)
-
-        order = np.argsort(pending, kind="stable")
+        place = np.int64 if len(text) > np.iinfo(np.int32).max else np.int32
+        following = np.arange(1, len(text) + 1, dtype=place)
+        following[-1] -= 1
+        previous = np.arange(-1, len(text) - 1, dtype=place)
+        previous[0] = 0
+        pending = np.append(self._merge_of(symbols[:-1], symbols[1:]), np.int32(-1))
+
+        order = np.argsort(pending, kind="stable").astype(place)
         ranks, starts = np.unique(pending[order], return_index=True)
-        places = {rank: part.tolist() for rank, part in
-                  zip(ranks.tolist(), np.split(order, starts[1:])) if rank >= 0}
-        queue = list(places)
+        given = dict(zip(ranks.tolist(), np.split(order, starts[1:])))
+        given.pop(-1, None)
+        formed: dict[int, list[int]] = {}  # places of pairs that merges made
+        queue = list(given)
         heapq.heapify(queue)
         while queue:
             rank = heapq.heappop(queue)
-            at = np.sort(places.pop(rank))
+            at = given.pop(rank, None)
+            if rank in formed:
+                more = np.array(formed.pop(rank), dtype=place)
+                at = np.sort(more if at is None else np.concatenate([at, more]))
             fresh = pending[at] == rank  # the others have changed meanwhile
             fresh[1:] &= at[1:] != at[:-1]
             at = at[fresh]
@@ -138,29 +149,29 @@ class Codec:
             merges = self._merge_of(symbols[touched], symbols[following[touched]])
             pending[touched] = merges
             some = merges >= 0
-            for new, place in zip(merges[some].tolist(), touched[some].tolist()):
-                if new in places:
-                    places[new].append(place)
+            for new, spot in zip(merges[some].tolist(), touched[some].tolist()):
+                if new in formed:
+                    formed[new].append(spot)
                 else:
-                    places[new] = [place]
-                    heapq.heappush(queue, new)
+                    formed[new] = [spot]
+                    if new not in given:
+                        heapq.heappush(queue, new)
         symbols[walls] = -1
         left = symbols >= 0
         return symbols[left].astype("<u4").tobytes(), 4 * np.cumsum(left)[walls]
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each string, whatever white space it holds."""
-        split = [self._split(word) for word in words]
-        packed, begins = self.replay([part for parts in split for part in parts])
-        at = begins[np.cumsum([0, *map(len, split)])].tolist()
-        return [packed[start:end] for start, end in zip(at, at[1:])]
+    def _encode(self, spaced: list[str], others: list[str]) -> list[bytes]:
+        """Packed ids of each word with a space before it, then of each other string.
 
-    def _encode_spaced(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word with a space before it; the words hold none."""
-        parts = self._split(" ".join(["", *words]))
+        The words hold no white space; the other strings may hold any.
+        """
+        parts = self._split(" ".join(["", *spaced]))
+        starts = [at for at, part in enumerate(parts) if part[0] == " "]
+        for text in others:
+            starts.append(len(parts))
+            parts += self._split(text)
         packed, begins = self.replay(parts)
-        heads = [at for at, part in enumerate(parts) if part[0] == " "]
-        at = begins[[*heads, len(parts)]].tolist()
+        at = begins[[*starts, len(parts)]].tolist()
         return [packed[start:end] for start, end in zip(at, at[1:])]
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
@@ -180,9 +191,10 @@ class Codec:
             new |= unseen
             split.append((head, words))
         new -= odd
-        known.update(zip(new, self._encode_spaced(list(new))))
-        known.update(zip(odd, self._encode_each([" " + word for word in odd])))
-        heads = self._encode_each([head for head, _ in split])
+        heads = self._encode(list(new), [*[" " + word for word in odd], *[head for head, _ in split]])
+        words = [*new, *odd]
+        known.update(zip(words, heads))
+        del heads[:len(words)]
         encoded = [head + b"".join(map(known.__getitem__, words))
                    for head, (_, words) in zip(heads, split)]
         for word in odd:
@@ -211,7 +223,8 @@ def encoder(spark: SparkSession, codec: Codec):
     is broadcast; every worker builds its codec once and keeps it.
     """
     shared = spark.sparkContext.broadcast(codec)
-    return column_function(lambda texts: shared.value.encode_batch(texts), pa.binary(), "binary")
+    return column_function(lambda texts: shared.value.encode_batch(texts), pa.binary(), "binary",
+                           RUN_BYTES)
 
 
 def decoder(spark: SparkSession, codec: Codec):
@@ -232,7 +245,7 @@ def round_trip(spark: SparkSession, codec: Codec):
         ids = shared.value.encode_batch(texts)
         return [{"ids": x, "decoded": y} for x, y in zip(ids, shared.value.decode_batch(ids))]
 
-    return column_function(work, pair, "struct<ids:binary,decoded:binary>")
+    return column_function(work, pair, "struct<ids:binary,decoded:binary>", RUN_BYTES)
 
 
 def token_count(ids: Column) -> Column:

@@ -100,10 +100,12 @@ def _near_links(spark: SparkSession, prints: DataFrame, radius: int, together: i
     # radius from one and the rest from the other.  Few values lie around each
     # meeting point, so these groups stay small however crowded the bucket is.
     half = radius // 2
-    flips = [(table, _signed(sum(1 << bit for bit in bits)), size <= half)
+    flips = [{"table": table, "flip": _signed(sum(1 << bit for bit in bits)), "close": size <= half}
              for table, mask in enumerate(masks) for size in range(radius - half + 1)
              for bits in combinations([b for b in range(BITS) if not mask >> b & 1], size)]
-    flips = spark.createDataFrame(flips, "table int, flip long, close boolean")
+    # From an Arrow table, because Spark starts more Python workers to read a list of rows.
+    flips = spark.createDataFrame(pa.Table.from_pylist(flips, pa.schema(
+        {"table": pa.int32(), "flip": pa.int64(), "close": pa.bool_()})))
     meetings = (keys.join(crowded, ["table", "key"]).join(F.broadcast(flips), "table")
                 .select("node", "close", F.col("print").bitwiseXOR(F.col("flip")).alias("point")))
     at_points = (meetings.groupBy("point")
